@@ -101,8 +101,8 @@ def marker_cluster_pyramid(c: DataFrame, min_zoom: int = 0, max_zoom: int = 18,
     return (
         fine.select(
             F.col("zoom").cast("int").alias("zoom"),
-            F.shiftright("_fx", shift).alias("cell_x"),
-            F.shiftright("_fy", shift).alias("cell_y"),
+            F.call_function("shiftright", F.col("_fx"), shift).alias("cell_x"),
+            F.call_function("shiftright", F.col("_fy"), shift).alias("cell_y"),
             "lat",
             "long",
         )
