@@ -116,3 +116,9 @@ SELECT filter_id, town, a AS avg_health_index FROM (
   FROM selected WHERE town IS NOT NULL GROUP BY filter_id, town)
 WHERE r <= 10
 """)
+
+HEADLINE_METRICS_SQL = over_cleaned("""
+SELECT count(*) AS total_trees, count(DISTINCT species_desc) AS species_count,
+       count(*) FILTER (WHERE health_index >= 2) AS healthy_trees, avg(health_index) AS avg_health
+FROM c
+""")
