@@ -39,7 +39,11 @@ def total_of(counts: DataFrame, col: str = "count") -> Column:
 
 def species_distribution(c: DataFrame) -> DataFrame:
     """Rows per species, share of all rows and its Shannon component ``p ln p``."""
-    counts = species_counts(c)
+    return distribution_from_counts(species_counts(c))
+
+
+def distribution_from_counts(counts: DataFrame) -> DataFrame:
+    """The species distribution report from ``(species_desc, count)`` rows."""
     n = total_of(counts)
     return (
         counts.withColumn("proportion", share_of("count", n))
