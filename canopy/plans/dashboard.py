@@ -122,3 +122,10 @@ SELECT count(*) AS total_trees, count(DISTINCT species_desc) AS species_count,
        count(*) FILTER (WHERE health_index >= 2) AS healthy_trees, avg(health_index) AS avg_health
 FROM c
 """)
+
+
+def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Total trees, species, healthy trees and mean score of the unfiltered inventory."""
+    from canopy.operators import summaries
+
+    return summaries.headline_metrics(cleaned(spark, folder))
