@@ -11,9 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,15 +126,28 @@ HEALTH_CATEGORICAL = ("species_desc", "age_category", "town")
 SIZE_FEATURES = ("height", "spread", "trunk")
 
 
-def fit_health_classifier(train: DataFrame, seed: int = 11) -> PipelineModel:
+def fit_health_classifier(train: DataFrame) -> PipelineModel:
+    """Multinomial logistic regression on one-hot labels and filled sizes.
+
+    One-hot coding keeps every species, age class and town as its own
+    coefficient; fitting is a few distributed gradient passes, whatever
+    the number of labels.
+    """
     data = _prepared(train, HEALTH_CATEGORICAL, SIZE_FEATURES)
-    indexers, assembler = _feature_stages(HEALTH_CATEGORICAL, SIZE_FEATURES)
-    forest = RandomForestClassifier(
-        labelCol="health_index", featuresCol="_features", numTrees=40, maxDepth=10,
-        maxBins=_max_bins(data, HEALTH_CATEGORICAL), seed=seed, predictionCol="_pred",
-        probabilityCol="_prob", rawPredictionCol="_raw",
+    indexers, _ = _feature_stages(HEALTH_CATEGORICAL, SIZE_FEATURES)
+    onehot = OneHotEncoder(
+        inputCols=[f"_ix_{c}" for c in HEALTH_CATEGORICAL], outputCols=[f"_oh_{c}" for c in HEALTH_CATEGORICAL]
     )
-    return Pipeline(stages=[*indexers, assembler, forest]).fit(data)
+    assembler = VectorAssembler(
+        inputCols=[f"_oh_{c}" for c in HEALTH_CATEGORICAL] + [f"_f_{n}" for n in SIZE_FEATURES]
+        + [f"_k_{n}" for n in SIZE_FEATURES],
+        outputCol="_features",
+    )
+    model = LogisticRegression(
+        labelCol="health_index", featuresCol="_features", family="multinomial", maxIter=50, regParam=0.001,
+        predictionCol="_pred", probabilityCol="_prob", rawPredictionCol="_raw",
+    )
+    return Pipeline(stages=[*indexers, onehot, assembler, model]).fit(data)
 
 
 def predict_health(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -167,7 +180,7 @@ def fit_height_model(train: DataFrame, seed: int = 13) -> PipelineModel:
     data = _prepared(train, HEIGHT_CATEGORICAL, HEIGHT_NUMERIC)
     indexers, assembler = _feature_stages(HEIGHT_CATEGORICAL, HEIGHT_NUMERIC)
     forest = RandomForestRegressor(
-        labelCol="height", featuresCol="_features", numTrees=30, maxDepth=10,
+        labelCol="height", featuresCol="_features", numTrees=15, maxDepth=8, subsamplingRate=0.7,
         maxBins=_max_bins(data, HEIGHT_CATEGORICAL), seed=seed, predictionCol="predicted_height",
     )
     return Pipeline(stages=[*indexers, assembler, forest]).fit(data)
