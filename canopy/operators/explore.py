@@ -232,3 +232,18 @@ def filtered_map_sample(c: DataFrame, filters: DataFrame, n: int = 1000, seed: i
         .where(F.col("_r") <= n)
         .select("filter_id", *MAP_COLUMNS)
     )
+
+
+def healthy_filter(c: DataFrame, threshold: int = 2) -> DataFrame:
+    """Rows whose health score is at least ``threshold``."""
+    return c.where(is_healthy("health_index", threshold))
+
+
+def point_projection(c: DataFrame, cols: Sequence[str] = ("lat", "long", SPECIES, CONDITION)) -> DataFrame:
+    """The columns a map needs, kept lazy and distributed."""
+    return c.select(*cols)
+
+
+def apply_facets(c: DataFrame, values: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One selection of facet values applied to the inventory; empty lists are no constraint."""
+    return c.where(facet_predicate(values))
