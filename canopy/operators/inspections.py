@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.recode import health_index
-from canopy.operators.sequences import carry_forward, with_neighbour
+from canopy.operators.sequences import with_neighbour, with_runs
 
 ORDER = ["inspected_at", "inspection_id"]
 # Condition labels with a defined score; inspections with other labels are skipped by alerts.
@@ -36,15 +36,11 @@ def condition_history(insp: DataFrame) -> DataFrame:
     """Periods of unchanged condition per tree, from consecutive inspections."""
     d = distinct_inspections(insp).where(F.col("condition").isNotNull() & (F.col("condition") != ""))
     d = d.select("tree_id", "inspection_id", "inspected_at", "condition")
-    prev = with_neighbour(d, ["tree_id"], ORDER, ["condition"], by_day())
-    starts = prev.withColumn(
-        "_start_id",
-        F.when(
-            F.col("prev_condition").isNull() | (F.col("prev_condition") != F.col("condition")),
-            F.col("inspection_id"),
-        ),
+    tagged = with_runs(
+        d, ["tree_id"], ORDER, by_day(), ["condition"],
+        lambda prev, cur: prev["condition"] != cur["condition"],
+        "inspection_id", "first_inspection_id",
     )
-    tagged = carry_forward(starts, ["tree_id"], ORDER, "_start_id", "first_inspection_id", by_day())
     periods = tagged.groupBy("tree_id", "first_inspection_id").agg(
         F.min_by("condition", F.struct(*ORDER)).alias("condition"),
         F.min("inspected_at").alias("valid_from"),
@@ -86,12 +82,11 @@ def condition_worsening_alerts(insp: DataFrame) -> DataFrame:
 def inspector_sessions(insp: DataFrame) -> DataFrame:
     """Runs of an inspector's inspections with gaps under thirty minutes."""
     d = distinct_inspections(insp).select("inspector", "inspection_id", "inspected_at")
-    prev = with_neighbour(d, ["inspector"], ORDER, ["inspected_at"], by_day())
-    gap_start = F.col("prev_inspected_at").isNull() | (
-        F.col("inspected_at") >= F.col("prev_inspected_at") + F.expr(SESSION_GAP)
+    tagged = with_runs(
+        d, ["inspector"], ORDER, by_day(), ["inspected_at"],
+        lambda prev, cur: cur["inspected_at"] >= prev["inspected_at"] + F.expr(SESSION_GAP),
+        "inspected_at", "session_start",
     )
-    starts = prev.withColumn("_start", F.when(gap_start, F.col("inspected_at")))
-    tagged = carry_forward(starts, ["inspector"], ORDER, "_start", "session_start", by_day())
     return tagged.groupBy("inspector", "session_start").agg(
         (F.max("inspected_at") + F.expr(SESSION_GAP)).alias("session_end"),
         F.count(F.lit(1)).alias("inspections"),

@@ -89,3 +89,71 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     carry = summaries.select(*keys, SLICE, F.last("_last", ignorenulls=True).over(before).alias("_carry"))
     joined = null_safe_join(local, carry, [*keys, SLICE], "left")
     return joined.withColumn(out, F.coalesce(F.col("_in"), F.col("_carry"))).drop(SLICE, "_in", "_carry")
+
+
+def with_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_expr: Column,
+              compare: Sequence[str], starts_run, start_value: str, out: str) -> DataFrame:
+    """Split each key's rows into runs and tag every row with its run's start.
+
+    A row starts a run when it is its key's first row or when
+    ``starts_run(prev, cur)`` holds, where ``prev`` and ``cur`` map each
+    name in ``compare`` to the previous and the current row's column.
+    ``out`` is the ``start_value`` of the row's run start; ``prev_<c>``
+    columns and a boolean ``run_start`` are added too.
+
+    One window per (key, slice) finds starts inside a slice; one summary
+    row per (key, slice) - its first and last rows and its last start -
+    decides whether a slice's first row starts a run and carries the open
+    run into later slices. The summary aggregate reuses the window's
+    partitioning, so the row-level data is shuffled once.
+    """
+    keys, order, compare = list(keys), list(order), list(compare)
+    sliced = df.withColumn(SLICE, slice_expr)
+    w = Window.partitionBy(*keys, SLICE).orderBy(*_order_cols(order))
+    prev_local = {c: F.lag(c).over(w) for c in compare}
+    loc = sliced.withColumns({f"_p_{c}": e for c, e in prev_local.items()}).withColumn(
+        "_rn", F.row_number().over(w)
+    )
+    local_start = (F.col("_rn") > 1) & starts_run(
+        {c: F.col(f"_p_{c}") for c in compare}, {c: F.col(c) for c in compare}
+    )
+    loc = loc.withColumn("_ls", F.when(local_start, F.col(start_value)))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    loc = loc.withColumn("_run", F.last("_ls", ignorenulls=True).over(upto))
+
+    at = F.struct(*order)
+    summary = loc.groupBy(*keys, SLICE).agg(
+        F.min_by(F.struct(*[F.col(c) for c in dict.fromkeys([*compare, start_value])]), at).alias("_first"),
+        F.max_by(F.struct(*[F.col(c) for c in compare]), at).alias("_last"),
+        F.max_by("_ls", F.when(F.col("_ls").isNotNull(), at)).alias("_slice_start"),
+    )
+    sw = Window.partitionBy(*keys).orderBy(SLICE)
+    summary = summary.withColumn("_prev_last", F.lag("_last").over(sw))
+    first_starts = F.col("_prev_last").isNull() | F.coalesce(
+        starts_run({c: F.col("_prev_last")[c] for c in compare}, {c: F.col("_first")[c] for c in compare}),
+        F.lit(False),
+    )
+    summary = summary.withColumn("_first_start", first_starts).withColumn(
+        "_eff", F.coalesce(F.col("_slice_start"), F.when(F.col("_first_start"), F.col("_first")[start_value]))
+    )
+    before = sw.rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        *keys,
+        SLICE,
+        "_first_start",
+        F.col("_first")[start_value].alias("_first_value"),
+        "_prev_last",
+        F.last("_eff", ignorenulls=True).over(before).alias("_carry"),
+    )
+    joined = null_safe_join(loc, carry, [*keys, SLICE], "left")
+    first = F.col("_rn") == 1
+    return joined.withColumns(
+        {
+            **{f"prev_{c}": F.when(first, F.col("_prev_last")[c]).otherwise(F.col(f"_p_{c}")) for c in compare},
+            "run_start": F.when(first, F.col("_first_start")).otherwise(F.coalesce(local_start, F.lit(False))),
+            out: F.coalesce(
+                F.col("_run"), F.when(F.col("_first_start"), F.col("_first_value")), F.col("_carry")
+            ),
+        }
+    ).drop(SLICE, "_rn", "_ls", "_run", "_first_start", "_first_value", "_prev_last", "_carry",
+           *[f"_p_{c}" for c in compare])

@@ -40,3 +40,20 @@ def test_carry_forward_matches_last_non_null(spark):
     want = df.select("id", F.last("v", ignorenulls=True).over(w).alias("cv"))
     got = carry_forward(df, ["k"], ["t", "id"], "v", "cv", F.to_date("t")).select("id", "cv")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_runs_match_plain_window_islands(spark):
+    from canopy.operators.sequences import with_runs
+
+    df = _events(spark).where(F.col("v").isNotNull())
+    w = Window.partitionBy("k").orderBy("t", "id")
+    flagged = df.withColumn(
+        "s", F.when(F.lag("v").over(w).isNull() | (F.lag("v").over(w) != F.col("v")), F.col("id"))
+    )
+    want = flagged.select(
+        "id", F.last("s", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("start")
+    )
+    got = with_runs(df, ["k"], ["t", "id"], F.to_date("t"), ["v"], lambda p, c: p["v"] != c["v"], "id", "start")
+    assert sorted(map(tuple, got.select("id", "start").collect())) == sorted(map(tuple, want.collect()))
+    starts = {r.id for r in got.where("run_start").collect()}
+    assert starts == {r.start for r in want.collect()}
