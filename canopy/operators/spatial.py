@@ -5,7 +5,7 @@ cell, with map-side combining. Cluster positions are member means clamped
 into the members' bounding box, so floating-point rounding of a sum can
 never place a cluster outside its members.
 
-Point-in-box lookups against the town reference use a coarse grid index:
+Point-in-box lookups against the town area table use a coarse grid index:
 each box is listed under every grid cell it overlaps and each point looks
 up its own cell by equi-join, then tests the few boxes found there. No
 point is compared with every box.

@@ -36,8 +36,9 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, ``spark.checkpoint.dir``.
 
-    When the session names none (a local session in tests), a fresh local
-    folder is made and registered as the checkpoint directory.
+    When a local session names none, a fresh local folder is made and
+    registered as the checkpoint directory; on a cluster the setting is
+    required, since executors cannot share a machine-local folder.
     """
     conf = spark.sparkContext.getConf()
     base = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
@@ -45,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         base = tempfile.mkdtemp(prefix="canopy-work-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)

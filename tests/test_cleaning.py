@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from canopy.operators import cleaning, summaries
 from canopy.sources.schemas import RAW_SURVEY_SCHEMA
 
-T0 = dt.datetime(2024, 3, 1, 10, 0)
-T1 = dt.datetime(2024, 4, 1, 10, 0)
+SURVEYED = dt.datetime(2024, 3, 1, 10, 0)
+LOADED = dt.datetime(2024, 4, 1, 10, 0)
 
 
 def raw_row(tree_id, species, common, age, cond, height, spread, trunk, town, lat, long):
-    return (tree_id, species, common, age, cond, height, spread, trunk, town, lat, long, T0, T1, "f_001.csv")
+    return (tree_id, species, common, age, cond, height, spread, trunk, town, lat, long, SURVEYED, LOADED, "f_001.csv")
 
 
 # Invented survey rows: every recode branch, malformed sizes, doubled quotes,
