@@ -72,6 +72,10 @@ def smallest_per_group(df: DataFrame, keys: Sequence[str], n: int, order: str =
         .where(F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.lit(n).cast("bigint"), F.col("_size")))
         .select(*keys)
     )
+    # ``short`` lists the groups whose draw fell short: almost always none, and
+    # never more rows than there are groups. Broadcasting it keeps the
+    # fallback branch a scan and probe, with no shuffle of the rows.
+    short = F.broadcast(short)
     pool = _null_safe_join(cand, short, keys, "left_anti").drop("_size").unionByName(
         _null_safe_join(df, short, keys, "left_semi")
     )
