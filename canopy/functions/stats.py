@@ -37,3 +37,18 @@ def entropy_term(p: Column | str) -> Column:
     """``p * ln p``: the Shannon component of one share, never positive."""
     x = _c(p)
     return x * F.log(x)
+
+
+# Exact sums of coordinates: each double becomes the decimal of its shortest
+# written form, and decimal sums do not depend on the order of addition, so a
+# mean is the same however the rows are partitioned.
+EXACT_SUM_TYPE = "decimal(38,18)"
+
+
+def exact(col: Column | str) -> Column:
+    return _c(col).cast(EXACT_SUM_TYPE)
+
+
+def exact_mean(total: Column | str, count: Column | str) -> Column:
+    """Mean from an exact decimal sum, converted to double once."""
+    return _c(total).cast("double") / _c(count)

@@ -184,6 +184,7 @@ def filtered_top_named_towns(c: DataFrame, filters: DataFrame, k: int = 10) -> D
 
 def filtered_marker_clusters(c: DataFrame, filters: DataFrame, zoom: int = 11, cell_px: int = 64) -> DataFrame:
     from canopy.functions.geo import cell_x, cell_y, valid_point
+    from canopy.functions.stats import exact
     from canopy.operators.spatial import clamped_mean
 
     cells = c.where(valid_point()).withColumns(
@@ -193,7 +194,7 @@ def filtered_marker_clusters(c: DataFrame, filters: DataFrame, zoom: int = 11, c
         cells,
         filters,
         ["cell_x", "cell_y"],
-        {"tree_count": F.lit(1), "lat_sum": F.col("lat"), "long_sum": F.col("long")},
+        {"tree_count": F.lit(1), "lat_sum": exact("lat"), "long_sum": exact("long")},
         mins={"lat_min": F.col("lat"), "long_min": F.col("long")},
         maxs={"lat_max": F.col("lat"), "long_max": F.col("long")},
     )

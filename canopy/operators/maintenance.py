@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.geo import cell_x, cell_y, valid_point
 from canopy.functions.recode import HEALTH_SCORES
+from canopy.functions.stats import exact
 from canopy.operators.spatial import clamped_mean
 
 # Allometry constants (see module docstring).
@@ -60,7 +61,7 @@ def maintenance_priority(trees: DataFrame, zoom: int = 14, cell_px: int = 64) ->
         F.count_if(F.col("condition") == "Dead").alias("dead"),
         F.count_if(F.col("health_index") <= 1).alias("poor_or_worse"),
         F.sum(F.lit(BEST_SCORE) - F.col("health_index")).alias("health_deficit"),
-        F.sum("lat").alias("_ls"), F.sum("long").alias("_gs"),
+        F.sum(exact("lat")).alias("_ls"), F.sum(exact("long")).alias("_gs"),
         F.min("lat").alias("_l0"), F.max("lat").alias("_l1"),
         F.min("long").alias("_g0"), F.max("long").alias("_g1"),
     )

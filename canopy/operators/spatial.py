@@ -1,9 +1,10 @@
 """Map layers and position checks.
 
 Markers, density cells and clusters are grouped aggregates keyed by map
-cell, with map-side combining. Cluster positions are member means clamped
-into the members' bounding box, so floating-point rounding of a sum can
-never place a cluster outside its members.
+cell, with map-side combining. Cluster positions are member means computed
+from exact decimal sums - the same however rows are partitioned - and
+clamped into the members' bounding box, so rounding can never place a
+cluster outside its members.
 
 Point-in-box lookups against the town area table use a coarse grid index:
 each box is listed under every grid cell it overlaps and each point looks
@@ -19,12 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.geo import cell_x, cell_y, cells_across, inside_box, valid_point, x_fraction, y_fraction
+from canopy.functions.stats import exact, exact_mean
 
 LABEL_TEMPLATE = "Species: %s<br>Condition: %s"
 
 
 def clamped_mean(total: str, count: str, low: str, high: str) -> Column:
-    mean = F.col(total) / F.col(count)
+    """Mean from an exact sum, clamped into the members' range against rounding."""
+    mean = exact_mean(total, count)
     return F.least(F.greatest(mean, F.col(low)), F.col(high))
 
 
@@ -54,8 +57,8 @@ def density_grid(c: DataFrame, zoom: int = 11, cell_px: int = 16) -> DataFrame:
 def _cluster_aggs() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("tree_count"),
-        F.sum("lat").alias("_lat_sum"),
-        F.sum("long").alias("_long_sum"),
+        F.sum(exact("lat")).alias("_lat_sum"),
+        F.sum(exact("long")).alias("_long_sum"),
         F.min("lat").alias("_lat_min"),
         F.max("lat").alias("_lat_max"),
         F.min("long").alias("_long_min"),

@@ -129,3 +129,18 @@ def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     from canopy.operators import summaries
 
     return summaries.headline_metrics(cleaned(spark, folder))
+
+FILTERED_MARKER_CLUSTERS_SQL = over_cleaned(f""", {_SELECTED},
+cells AS (
+  SELECT filter_id, lat, long,
+         CAST(floor((long + 180) / 360 * 8192) AS BIGINT) AS cell_x,
+         CAST(floor((1 - ln(tan(pi() / 4 + lat * pi() / 360)) / pi()) / 2 * 8192) AS BIGINT) AS cell_y
+  FROM selected
+  WHERE lat IS NOT NULL AND long IS NOT NULL AND NOT isnan(lat) AND NOT isnan(long)
+    AND lat BETWEEN -85.05112878 AND 85.05112878 AND long BETWEEN -180 AND 180
+)
+SELECT filter_id, cell_x, cell_y, count(*) AS tree_count,
+       least(greatest(CAST(CAST(sum(CAST(CAST(lat AS VARCHAR) AS DECIMAL(38, 18))) AS VARCHAR) AS DOUBLE) / count(*), min(lat)), max(lat)) AS lat,
+       least(greatest(CAST(CAST(sum(CAST(CAST(long AS VARCHAR) AS DECIMAL(38, 18))) AS VARCHAR) AS DOUBLE) / count(*), min(long)), max(long)) AS long
+FROM cells GROUP BY filter_id, cell_x, cell_y
+""")

@@ -73,8 +73,8 @@ GROUP BY cell_x, cell_y
 
 MARKER_CLUSTERS_SQL = over_cleaned(f""", {_VALID}
 SELECT cell_x, cell_y, count(*) AS tree_count,
-       least(greatest(sum(lat) / count(*), min(lat)), max(lat)) AS lat,
-       least(greatest(sum(long) / count(*), min(long)), max(long)) AS long
+       least(greatest(CAST(CAST(sum(CAST(CAST(lat AS VARCHAR) AS DECIMAL(38, 18))) AS VARCHAR) AS DOUBLE) / count(*), min(lat)), max(lat)) AS lat,
+       least(greatest(CAST(CAST(sum(CAST(CAST(long AS VARCHAR) AS DECIMAL(38, 18))) AS VARCHAR) AS DOUBLE) / count(*), min(long)), max(long)) AS long
 FROM (SELECT lat, long, {_cells(8192)} FROM valid)
 GROUP BY cell_x, cell_y
 """)
@@ -106,3 +106,16 @@ SELECT v.tree_id, v.lat, v.long,
           AND v.long >= a.min_long AND v.long < a.max_long) AS town_filled
 FROM valid v WHERE v.town IS NULL
 """)
+
+MARKER_CLUSTER_PYRAMID_SQL = over_cleaned(f""", {_VALID},
+cells AS (
+  SELECT CAST(z AS INTEGER) AS zoom, lat, long,
+         CAST(floor((long + 180) / 360 * (2.0 ** (z + 2))) AS BIGINT) AS cell_x,
+         CAST(floor((1 - ln(tan(pi() / 4 + lat * pi() / 360)) / pi()) / 2 * (2.0 ** (z + 2))) AS BIGINT) AS cell_y
+  FROM valid, range(0, 19) t(z)
+)
+SELECT zoom, cell_x, cell_y, count(*) AS tree_count,
+       least(greatest(CAST(CAST(sum(CAST(CAST(lat AS VARCHAR) AS DECIMAL(38, 18))) AS VARCHAR) AS DOUBLE) / count(*), min(lat)), max(lat)) AS lat,
+       least(greatest(CAST(CAST(sum(CAST(CAST(long AS VARCHAR) AS DECIMAL(38, 18))) AS VARCHAR) AS DOUBLE) / count(*), min(long)), max(long)) AS long
+FROM cells GROUP BY zoom, cell_x, cell_y
+""")

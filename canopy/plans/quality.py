@@ -79,3 +79,8 @@ SELECT species_desc, count(*) AS pairs,
 FROM p WHERE height IS NOT NULL AND ph IS NOT NULL AND species_desc = psp
 GROUP BY species_desc
 """)
+
+APPROX_HEAVY_SPECIES_SQL = over_cleaned("""
+SELECT species_desc, count(*) AS estimated_count FROM c GROUP BY species_desc
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM c)
+""")

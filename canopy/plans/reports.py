@@ -249,3 +249,55 @@ SELECT *, concat_ws(',',
 FROM tree_surveys
 WHERE tree_id IS NULL OR nullif(species_desc, '') IS NULL OR nullif(common_name, '') IS NULL
 """
+
+# Columns of the processed inventory and their SQL type names, in order.
+PROCESSED_COLUMNS = (
+    ("tree_id", "bigint"), ("species_desc", "string"), ("common_name", "string"), ("age_desc", "string"),
+    ("condition", "string"), ("height", "double"), ("spread", "double"), ("trunk", "int"),
+    ("town", "string"), ("lat", "double"), ("long", "double"), ("surveyed_at", "timestamp_ntz"),
+    ("loaded_at", "timestamp_ntz"), ("source_file", "string"), ("age_category", "string"),
+    ("health_index", "int"), ("location", "struct<latitude:double,longitude:double>"),
+)
+
+TABLE_SUMMARY_SQL = over_cleaned(
+    "SELECT s.column_name AS \"column\", CAST(s.position AS INTEGER) AS position, s.type, "
+    "(SELECT count(*) FROM c) AS row_count FROM (VALUES "
+    + ", ".join(f"('{n}', {i}, '{t}')" for i, (n, t) in enumerate(PROCESSED_COLUMNS, start=1))
+    + ") s(column_name, position, type)"
+)
+
+MEASURE_PARSE_AUDIT_SQL = """
+WITH kept AS (
+  SELECT nullif(height, '') AS height, nullif(spread, '') AS spread, nullif(trunk, '') AS trunk
+  FROM tree_surveys
+  WHERE tree_id IS NOT NULL AND nullif(species_desc, '') IS NOT NULL AND nullif(common_name, '') IS NOT NULL
+), parsed AS (
+  SELECT height, spread, trunk,
+         CASE WHEN regexp_matches(replace(height, 'metres', ''), '^\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)\\s*$')
+              THEN TRY_CAST(trim(replace(height, 'metres', '')) AS DOUBLE) END AS h,
+         CASE WHEN regexp_matches(replace(spread, 'metres', ''), '^\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)\\s*$')
+              THEN TRY_CAST(trim(replace(spread, 'metres', '')) AS DOUBLE) END AS s,
+         CASE WHEN regexp_matches(replace(trunk, 'cm', ''), '^\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)\\s*$')
+              THEN TRY_CAST(trunc(TRY_CAST(trim(replace(trunk, 'cm', '')) AS DOUBLE)) AS INTEGER) END AS t
+  FROM kept
+)
+SELECT 'height' AS measure, count(*) FILTER (WHERE height IS NULL) AS missing,
+       count(h) AS parsed, count(*) FILTER (WHERE height IS NOT NULL AND h IS NULL) AS unparsed FROM parsed
+UNION ALL
+SELECT 'spread', count(*) FILTER (WHERE spread IS NULL), count(s),
+       count(*) FILTER (WHERE spread IS NOT NULL AND s IS NULL) FROM parsed
+UNION ALL
+SELECT 'trunk', count(*) FILTER (WHERE trunk IS NULL), count(t),
+       count(*) FILTER (WHERE trunk IS NOT NULL AND t IS NULL) FROM parsed
+"""
+
+SPECIES_SPELLING_VARIANTS_SQL = over_cleaned("""
+, f AS (
+  SELECT species_desc, count(*) AS n,
+         trim(regexp_replace(lower(species_desc), '[\\s\\x0B\\x{0085}\\pZ]+', ' ', 'g'), ' ') AS normal_form
+  FROM c GROUP BY species_desc
+)
+SELECT normal_form, species_desc, n AS count, v AS variants
+FROM (SELECT *, count(*) OVER (PARTITION BY normal_form) AS v FROM f)
+WHERE v >= 2
+""")
