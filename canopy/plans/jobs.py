@@ -131,3 +131,20 @@ def dashboard_backend_job(spark: SparkSession, folder: str) -> DataFrame:
     missing = os.path.join(output_dir(spark, "absent"), "inventory")
     return dashboard_job(spark, [missing, processed], read_table(spark, folder, FILTERS),
                          output_dir(spark, "dashboard"))
+
+
+def clean_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the cleaning job on the folder's survey table and return the written table."""
+    return spark.read.parquet(processed_for_folder(spark, folder))
+
+
+def quarantine_job(spark: SparkSession, raw: DataFrame, out_path: str) -> DataFrame:
+    """Write the raw rows cleaning drops, with their reasons, to ``out_path``."""
+    from canopy.operators.cleaning import rejected_records
+
+    write_parquet(rejected_records(raw), out_path)
+    return spark.read.parquet(out_path)
+
+
+def rejected_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine_job(spark, raw_surveys(spark, folder), os.path.join(output_dir(spark, "quarantine"), "rejected"))
