@@ -6,7 +6,9 @@ row draw independent values, so a row present ``k`` times can appear up to
 ``k`` times.
 
 Ranking a whole group would put a hot group (a third of all rows) in one
-task. Instead each group keeps only rows under a threshold chosen so that
+task. A whole-table sample counts rows per bucket of ``u`` and ranks only
+the rows up to the bucket where the count reaches ``n``. Per group, each
+group keeps only rows under a threshold chosen so that
 about ``n + 6 sqrt(n) + 10`` rows survive: for a group of ``N`` rows,
 ``t = min(1, (n + 6 sqrt(n) + 10) / N)``. Fewer than ``min(n, N)``
 survivors is a six-sigma event; such a group is detected and re-drawn from
@@ -55,13 +57,7 @@ def smallest_per_group(df: DataFrame, keys: Sequence[str], n: int, order: str =
     """
     keys = list(keys)
     if not keys:
-        size = df.agg(F.count(F.lit(1))).scalar()
-        cand = df.where(F.col(order) <= _threshold(n, size))
-        got = cand.agg(F.count(F.lit(1))).scalar()
-        # A short draw (a six-sigma event) falls back to the whole frame.
-        short = got < F.least(F.lit(n).cast("bigint"), size)
-        pool = cand.where(~short).unionByName(df.where(short))
-        return pool.orderBy(order).limit(n)
+        return smallest_overall(df, n, order)
 
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
     marked = _null_safe_join(df, sizes, keys, "inner")
@@ -83,6 +79,29 @@ def smallest_per_group(df: DataFrame, keys: Sequence[str], n: int, order: str =
     return pool.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
 
 
+# Buckets of the draw for a whole-table sample: the running count over them
+# runs in one task, so their number is fixed; rows past the cut are never
+# ranked. About rows / 2**20 extra rows reach the final ranking.
+DRAW_BUCKETS = 1 << 20
+
+
+def smallest_overall(df: DataFrame, n: int, order: str = U) -> DataFrame:
+    """The ``n`` rows with the smallest ``order`` in [0, 1), exactly, in two passes.
+
+    The first pass counts rows per bucket of ``order``; the bucket where the
+    running count reaches ``min(n, rows)`` is the cut, and only rows in
+    buckets up to it are ranked.
+    """
+    bucket = F.floor(F.col(order) * F.lit(DRAW_BUCKETS)).cast("long")
+    counts = df.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_k"))
+    running = counts.withColumn(
+        "_cum", F.sum("_k").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
+    )
+    total = counts.agg(F.sum("_k")).scalar()
+    cut = running.where(F.col("_cum") >= F.least(F.lit(n).cast("bigint"), total)).agg(F.min("_b")).scalar()
+    return df.where(bucket <= cut).orderBy(order).limit(n)
+
+
 def bounded_sample(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows of ``df``, uniform without replacement."""
     return smallest_per_group(with_draw(df, seed), [], n).drop(U)
