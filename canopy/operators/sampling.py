@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canopy.operators.sequences import null_safe_join
+
 U = "_u"
 
 
@@ -40,16 +42,6 @@ def _threshold(n: int, size: Column) -> Column:
     return F.least(F.lit(1.0), F.lit(keep) / size)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    out = left.join(renamed, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return out
-    return out.drop(*[f"_r_{k}" for k in keys])
-
-
 def smallest_per_group(df: DataFrame, keys: Sequence[str], n: int, order: str = U) -> DataFrame:
     """Rows of ``df`` with the ``n`` smallest ``order`` values in each group of ``keys``.
 
@@ -60,11 +52,11 @@ def smallest_per_group(df: DataFrame, keys: Sequence[str], n: int, order: str =
         return smallest_overall(df, n, order)
 
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    marked = _null_safe_join(df, sizes, keys, "inner")
+    marked = null_safe_join(df, sizes, keys, "inner")
     cand = marked.where(F.col(order) <= _threshold(n, F.col("_size")))
     got = cand.groupBy(*keys).agg(F.count(F.lit(1)).alias("_got"))
     short = (
-        _null_safe_join(sizes, got, keys, "left")
+        null_safe_join(sizes, got, keys, "left")
         .where(F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.lit(n).cast("bigint"), F.col("_size")))
         .select(*keys)
     )
@@ -72,8 +64,8 @@ def smallest_per_group(df: DataFrame, keys: Sequence[str], n: int, order: str =
     # never more rows than there are groups. Broadcasting it keeps the
     # fallback branch a scan and probe, with no shuffle of the rows.
     short = F.broadcast(short)
-    pool = _null_safe_join(cand, short, keys, "left_anti").drop("_size").unionByName(
-        _null_safe_join(df, short, keys, "left_semi")
+    pool = null_safe_join(cand, short, keys, "left_anti").drop("_size").unionByName(
+        null_safe_join(df, short, keys, "left_semi")
     )
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
     return pool.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
