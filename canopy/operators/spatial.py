@@ -84,33 +84,42 @@ def marker_clusters(c: DataFrame, zoom: int = 11, cell_px: int = 64) -> DataFram
 
 
 def marker_cluster_pyramid(c: DataFrame, min_zoom: int = 0, max_zoom: int = 18, cell_px: int = 64) -> DataFrame:
-    """Cluster layers for every zoom in one pass.
+    """Cluster layers for every zoom, from one pass over the rows.
 
-    Cells are computed once at ``max_zoom``; a coarser zoom's cell is the
-    finest cell shifted right, which equals the direct formula exactly since
-    the cell counts are powers of two. Rows are exploded per zoom before a
-    single grouped aggregate, whose map-side combine collapses the coarse
-    zooms.
+    Rows are first aggregated into cells at ``max_zoom`` (exact sums, one
+    decimal conversion per row). Those cell rows are then exploded per zoom
+    and rolled up: a coarser zoom's cell is the finest cell shifted right,
+    which equals the direct formula exactly since the cell counts are powers
+    of two. The roll-up works on cells, not trees.
     """
     m = float(cells_across(max_zoom, cell_px))
-    fine = valid_points(c).select(
-        "lat",
-        "long",
-        F.floor(x_fraction("long") * F.lit(m)).cast("bigint").alias("_fx"),
-        F.floor(y_fraction("lat") * F.lit(m)).cast("bigint").alias("_fy"),
-        F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))).alias("zoom"),
+    fine = (
+        valid_points(c)
+        .groupBy(
+            F.floor(x_fraction("long") * F.lit(m)).cast("bigint").alias("_fx"),
+            F.floor(y_fraction("lat") * F.lit(m)).cast("bigint").alias("_fy"),
+        )
+        .agg(*_cluster_aggs())
     )
     shift = F.lit(max_zoom) - F.col("zoom")
     return (
-        fine.select(
+        fine.select("*", F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))).alias("zoom"))
+        .select(
             F.col("zoom").cast("int").alias("zoom"),
             F.call_function("shiftright", F.col("_fx"), shift).alias("cell_x"),
             F.call_function("shiftright", F.col("_fy"), shift).alias("cell_y"),
-            "lat",
-            "long",
+            "tree_count", "_lat_sum", "_long_sum", "_lat_min", "_lat_max", "_long_min", "_long_max",
         )
         .groupBy("zoom", "cell_x", "cell_y")
-        .agg(*_cluster_aggs())
+        .agg(
+            F.sum("tree_count").alias("tree_count"),
+            F.sum("_lat_sum").alias("_lat_sum"),
+            F.sum("_long_sum").alias("_long_sum"),
+            F.min("_lat_min").alias("_lat_min"),
+            F.max("_lat_max").alias("_lat_max"),
+            F.min("_long_min").alias("_long_min"),
+            F.max("_long_max").alias("_long_max"),
+        )
         .select("zoom", "cell_x", "cell_y", "tree_count", *_cluster_position())
     )
 
