@@ -100,3 +100,47 @@ def carbon_estimates(trees: DataFrame, wood_density: float = DEFAULT_WOOD_DENSIT
         carbon.alias("carbon_kg"),
         (carbon * F.lit(CO2_PER_CARBON)).alias("co2e_kg"),
     )
+
+
+# Recommended actions that leave work to do; 'none' and 'monitor' do not.
+WORK_ACTIONS = ("prune", "crown lift", "remove", "stake")
+
+
+def latest_inspection(insp: DataFrame) -> DataFrame:
+    """Per tree, its latest distinct inspection (by time, then id), as one aggregate."""
+    from canopy.operators.inspections import distinct_inspections
+
+    d = distinct_inspections(insp)
+    last = F.max_by(
+        F.struct("inspection_id", "inspected_at", "action", "condition"), F.struct("inspected_at", "inspection_id")
+    )
+    return d.groupBy("tree_id").agg(last.alias("_last")).select("tree_id", "_last.*")
+
+
+def maintenance_backlog(current: DataFrame, insp: DataFrame) -> DataFrame:
+    """Current trees whose latest inspection recommends work, per town and action."""
+    last = latest_inspection(insp).where(F.col("action").isin(*WORK_ACTIONS))
+    joined = last.join(current.select("tree_id", "town"), "tree_id", "inner")
+    return joined.groupBy("town", "action").agg(
+        F.count(F.lit(1)).alias("trees"),
+        F.count_if(F.col("condition").isin("Poor", "Fair - Poor", "Dead")).alias("dead_or_poor"),
+        F.min("inspected_at").alias("oldest_recommendation"),
+        F.max("inspected_at").alias("newest_recommendation"),
+    )
+
+
+def inspection_coverage(current: DataFrame, insp: DataFrame, days: int = 365) -> DataFrame:
+    """Per town: current trees, trees inspected within ``days`` of the feed's latest inspection, share."""
+    from canopy.operators.inspections import distinct_inspections
+
+    d = distinct_inspections(insp)
+    as_of = d.agg(F.max("inspected_at")).scalar()
+    last = d.groupBy("tree_id").agg(F.max("inspected_at").alias("_last"))
+    recent = F.col("_last") >= as_of - F.expr(f"INTERVAL {int(days)} DAYS")
+    joined = current.select("tree_id", "town").join(last, "tree_id", "left")
+    return joined.groupBy("town").agg(
+        F.count(F.lit(1)).alias("trees"),
+        F.count_if(recent).alias("inspected_recently"),
+        F.count_if(F.col("_last").isNull()).alias("never_inspected"),
+        (F.count_if(recent) / F.count(F.lit(1))).alias("recent_share"),
+    )
