@@ -52,3 +52,8 @@ def exact(col: Column | str) -> Column:
 def exact_mean(total: Column | str, count: Column | str) -> Column:
     """Mean from an exact decimal sum, converted to double once."""
     return _c(total).cast("double") / _c(count)
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a Python datetime, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
