@@ -47,3 +47,28 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def publish_version(df: DataFrame, path: str, version: int) -> str:
+    """Write ``df`` as version ``version`` of a published table, then record it.
+
+    The version's files are complete before its record is appended to the
+    ``_published`` log, so a reader of the latest recorded version never
+    sees a half-written table. Rewriting the same version is idempotent.
+    """
+    from pyspark.sql import functions as F
+
+    target = f"{path.rstrip('/')}/v={version:012d}"
+    df.write.mode("overwrite").parquet(target)
+    df.sparkSession.range(1).select(F.lit(version).cast("bigint").alias("version")).write.mode("append").json(
+        f"{path.rstrip('/')}/_published"
+    )
+    return target
+
+
+def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The latest fully written version of a table published with :func:`publish_version`."""
+    from pyspark.sql import functions as F
+
+    latest = spark.read.json(f"{path.rstrip('/')}/_published").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{path.rstrip('/')}/v={int(latest):012d}")
