@@ -155,3 +155,8 @@ def schema_summary(cleaned: DataFrame) -> DataFrame:
         ]
     )
     return cleaned.agg(F.count(F.lit(1)).alias("row_count")).select(F.inline(rows))
+
+
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows, for printing a sample of a table."""
+    return df.limit(n)
