@@ -55,3 +55,14 @@ def test_facets_and_healthy_filter(spark):
     assert explore.apply_facets(df, {"species_desc": ["A"], "condition": ["Good"]}).count() == 1
     assert explore.apply_facets(df, {"species_desc": [None], "condition": []}).count() == 0
     assert explore.healthy_filter(df).count() == 3
+
+
+def test_command_line_clean_and_analyse(spark, small, scratch, capsys):
+    from canopy.__main__ import main
+
+    processed = os.path.join(scratch, "processed")
+    assert main(["clean", "--surveys", os.path.join(small, "tree_surveys.parquet"), "--out", processed]) == 0
+    assert main(["analyse", "--processed", processed, "--reports", os.path.join(scratch, "reports")]) == 0
+    out = capsys.readouterr().out
+    assert "Shannon diversity index:" in out
+    assert os.path.isdir(os.path.join(scratch, "reports", "species_distribution"))
