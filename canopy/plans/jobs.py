@@ -117,8 +117,14 @@ def processed_for_folder(spark: SparkSession, folder: str) -> str:
 
 
 def analysis_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the folder's surveys, write the four reports and print richness and diversity."""
     processed = processed_for_folder(spark, folder)
-    return analysis_job(spark, processed, output_dir(spark, "reports"))
+    totals = analysis_job(spark, processed, output_dir(spark, "reports"))
+    row = totals.first()
+    if row is not None and row["shannon_index"] is not None:
+        print(f"Species richness: {row['species_richness']}")
+        print(f"Shannon diversity index: {row['shannon_index']:.2f}")
+    return totals
 
 
 def chart_data_job(spark: SparkSession, folder: str) -> DataFrame:
