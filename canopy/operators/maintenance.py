@@ -17,7 +17,7 @@ inventory's botanical names carry no wood properties:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.geo import cell_x, cell_y, valid_point
@@ -51,7 +51,8 @@ def maintenance_priority(trees: DataFrame, zoom: int = 14, cell_px: int = 64) ->
 
     Need is the health deficit of the cell's trees: the sum over trees of
     ``3 - health_index`` (a dead or unknown tree adds 3, a healthy one 0).
-    Cells are ranked by need, then by dead trees, then by position.
+    Cells come most needy first, then by dead trees, then by position; take
+    the first rows for a work list.
     """
     cells = trees.where(valid_point()).withColumns(
         {"cell_x": cell_x("long", zoom, cell_px), "cell_y": cell_y("lat", zoom, cell_px)}
@@ -65,10 +66,8 @@ def maintenance_priority(trees: DataFrame, zoom: int = 14, cell_px: int = 64) ->
         F.min("lat").alias("_l0"), F.max("lat").alias("_l1"),
         F.min("long").alias("_g0"), F.max("long").alias("_g1"),
     )
-    # One row per occupied cell: bounded by the mapped area, not by the trees.
-    order = Window.orderBy(F.desc("health_deficit"), F.desc("dead"), "cell_x", "cell_y")
+    # A distributed sort gives the priority order; no single task ranks all cells.
     return per_cell.select(
-        F.row_number().over(order).cast("int").alias("priority_rank"),
         F.lit(zoom).alias("zoom"),
         "cell_x",
         "cell_y",
@@ -78,7 +77,8 @@ def maintenance_priority(trees: DataFrame, zoom: int = 14, cell_px: int = 64) ->
         "dead",
         "poor_or_worse",
         "health_deficit",
-    )
+        (F.col("health_deficit") / F.col("trees")).alias("deficit_per_tree"),
+    ).orderBy(F.desc("health_deficit"), F.desc("dead"), "cell_x", "cell_y")
 
 
 def carbon_estimates(trees: DataFrame, wood_density: float = DEFAULT_WOOD_DENSITY) -> DataFrame:
