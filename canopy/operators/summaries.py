@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.recode import is_healthy
-from canopy.functions.stats import entropy_term, ratio_half_up, share_of
+from canopy.functions.stats import entropy_term, exact, ratio_half_up, share_of
 
 
 def _rows() -> Column:
@@ -56,14 +56,15 @@ def inventory_totals(c: DataFrame) -> DataFrame:
     """One row: total rows, distinct species and the Shannon index ``-sum p ln p``.
 
     The index is ``0.0 - sum``, so a single species gives 0.0 (not -0.0) and
-    an empty inventory gives NULL.
+    an empty inventory gives NULL. The terms are summed exactly, so the
+    index does not depend on how species are partitioned.
     """
     counts = species_counts(c)
     n = total_of(counts)
     return counts.agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total_trees"),
         _rows().alias("species_richness"),
-        (F.lit(0.0) - F.sum(entropy_term(share_of("count", n)))).alias("shannon_index"),
+        (F.lit(0.0) - F.sum(exact(entropy_term(share_of("count", n)))).cast("double")).alias("shannon_index"),
     )
 
 

@@ -74,7 +74,7 @@ p AS (
   FROM one WINDOW w AS (PARTITION BY tree_id ORDER BY surveyed_at)
 )
 SELECT species_desc, count(*) AS pairs,
-       avg((height - ph) / (((epoch_us(surveyed_at) - epoch_us(ps)) / 86400000000.0) / 365.25))
+       CAST(CAST(sum(CAST(CAST((height - ph) / (((epoch_us(surveyed_at) - epoch_us(ps)) / 86400000000.0) / 365.25) AS VARCHAR) AS DECIMAL(38, 18))) AS VARCHAR) AS DOUBLE) / count(*)
          AS avg_growth_m_per_year
 FROM p WHERE height IS NOT NULL AND ph IS NOT NULL AND species_desc = psp
 GROUP BY species_desc

@@ -123,7 +123,7 @@ ORDER BY count DESC, species_desc
 INVENTORY_TOTALS_SQL = over_cleaned("""
 SELECT (SELECT count(*) FROM c) AS total_trees,
        count(*) AS species_richness,
-       0.0 - sum((n / (SELECT count(*) FROM c)) * ln(n / (SELECT count(*) FROM c))) AS shannon_index
+       0.0 - CAST(CAST(sum(CAST(CAST((n / (SELECT count(*) FROM c)) * ln(n / (SELECT count(*) FROM c)) AS VARCHAR) AS DECIMAL(38, 18))) AS VARCHAR) AS DOUBLE) AS shannon_index
 FROM (SELECT species_desc, count(*) AS n FROM c GROUP BY species_desc)
 """)
 
@@ -217,7 +217,7 @@ FROM c GROUP BY 1 ORDER BY 1
 
 TOWN_DIVERSITY_SQL = over_cleaned("""
 SELECT town, sum(n) AS tree_count, count(*) AS species_richness,
-       0.0 - sum((n / t) * ln(n / t)) AS shannon_index
+       0.0 - CAST(CAST(sum(CAST(CAST((n / t) * ln(n / t) AS VARCHAR) AS DECIMAL(38, 18))) AS VARCHAR) AS DOUBLE) AS shannon_index
 FROM (SELECT town, species_desc, count(*) AS n,
              sum(count(*)) OVER (PARTITION BY town) AS t
       FROM c GROUP BY town, species_desc)
