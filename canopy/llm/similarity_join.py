@@ -17,16 +17,17 @@ chosen by expected cost. Subsets of one shingle only count in small bands: large
 sets that share just a common passage then rarely meet.
 
 Sets that share an index entry are compared exactly. In a large group first
-every member with one pivot; only where a member stays unconnected to it are
-further pairs looked at, and most of those are ruled out by their counts of
-shingles per hash bucket. No link between different texts is lost.
+every member with one pivot, and where some stay unconnected, with the group's
+central set, judged by counts of shingles per hash bucket. Copies of one text
+are connected then. Pairs of members that still lie in different components are
+compared unless their counts rule a link out, so no link is lost.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -299,16 +300,25 @@ def unsettled(groups: DataFrame, apart: np.ndarray) -> DataFrame:
     return groups.mapInArrow(run, "number long, set long")
 
 
-def across(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Pairs of a group's members in different components whose sizes and bucket counts allow a link."""
+def comparing(percent: int, all_pairs: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    return lambda rows: compared(rows, percent, all_pairs)
+
+
+def compared(rows: pd.DataFrame, percent: int, all_pairs: bool) -> pd.DataFrame:
+    """Pairs of a group's members in different components whose sizes and bucket counts allow a link.
+
+    Without ``all_pairs``, only those with the group's central member.
+    """
     found = [np.zeros((0, 2), np.int64)]
     for _, group in rows.groupby("number"):
         names, part, sizes = (group[c].to_numpy() for c in ("set", "component", "size"))
         if (part == part[0]).all():
             continue
         counts = np.frombuffer(b"".join(group.counts), np.uint8).reshape(-1, SKETCH).astype(np.int16)
-        for i in range(len(names) - 1):
-            j = i + 1 + np.flatnonzero((part[i + 1 :] != part[i]) & (100 * np.minimum(sizes[i + 1 :], sizes[i]) >= percent * np.maximum(sizes[i + 1 :], sizes[i])))
+        centre = np.abs(counts - np.median(counts, axis=0)).sum(axis=1)
+        for i in range(len(names) - 1) if all_pairs else [np.lexsort((names, centre))[0]]:
+            j = np.flatnonzero((part != part[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
+            j = j[j > i] if all_pairs else j
             j = j[np.abs(counts[j] - counts[i]).sum(axis=1) <= most_different(sizes[j], sizes[i], percent)]
             found.append(np.stack([np.minimum(names[j], names[i]), np.maximum(names[j], names[i])], axis=1))
     return pd.DataFrame(distinct_rows(np.concatenate(found)), columns=["a", "b"])
@@ -350,13 +360,15 @@ def join_similar(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", tex
     part = lambda name: parts.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
     placed = pairs.join(part("a"), "a", "left").join(part("b"), "b", "left")
     apart = placed.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select(F.col("a").bitwiseXOR(F.shiftleft("b", 1)).alias("pair"))
-    open_groups = unsettled(groups, bits(apart, "pair"))
-    members = open_groups.join(sets.select("set", "size", "counts"), "set").join(parts.withColumnRenamed("node", "set"), "set", "left")
-    members = members.withColumn("component", F.coalesce("component", "set")).withColumn("deal", F.pmod(F.xxhash64("number"), F.lit(buckets)))
-    more = saved(members.groupBy("deal").applyInPandas(lambda rows: across(rows, percent), "a long, b long").distinct(), "further-pairs")
-    late = saved(similar(more, sets, percent).where("linked").select("a", "b"), "further-links")
-    if not late.isEmpty():
-        parts = components(links.union(late))
+    members = saved(unsettled(groups, bits(apart, "pair")).join(sets.select("set", "size", "counts"), "set"), "open-groups")
+    for all_pairs in (False, True):
+        placed = members.join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+        dealt_out = placed.groupBy(F.pmod(F.xxhash64("number"), F.lit(buckets)).alias("deal"))
+        more = dealt_out.applyInPandas(comparing(percent, all_pairs), "a long, b long").distinct()
+        late = saved(similar(saved(more, "further-pairs"), sets, percent).where("linked").select("a", "b"), "further-links")
+        if not late.isEmpty():
+            links = links.union(late)
+            parts = saved(components(links), "components")
 
     named = known.join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = known.join(parts.withColumnRenamed("node", "set"), "set", "left").groupBy(F.coalesce("component", "set").alias("component")).agg(

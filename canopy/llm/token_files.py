@@ -56,12 +56,40 @@ class PieceIds(dict):
         return ids
 
 
-def packed_ids(path: str, cache: PieceIds, text: str) -> bytes:
+class UnevenSpaces(Exception):
+    """White space beside a space: the text must be cut by the split pattern."""
+
+
+class WordIds(dict):
+    """Packed token ids by word, a word being what follows a single space up to the next one.
+
+    A piece never reaches across such a space, so a word's ids don't depend on its neighbours.
+    """
+
+    def __init__(self, path: str, dtype: np.dtype):
+        self.path, self.of_piece = path, PieceIds(path, dtype)
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise UnevenSpaces
+        ids = b"".join(map(self.of_piece.__getitem__, byte_bpe.pieces(self.path, " " + word)))
+        if len(self) >= byte_bpe.CACHED_PIECES:
+            self.clear()
+        self[word] = ids
+        return ids
+
+
+def packed_ids(known: WordIds, text: str) -> bytes:
     """All token ids of a text, packed."""
-    parts = byte_bpe.between_specials(path, text)
-    if len(parts) == 1:
-        return b"".join(map(cache.__getitem__, byte_bpe.pieces(path, text)))
-    return b"".join(cache[part] if i % 2 else packed_ids(path, cache, part) for i, part in enumerate(parts) if part)
+    of_piece = known.of_piece.__getitem__
+    parts = byte_bpe.between_specials(known.path, text)
+    if len(parts) > 1:
+        return b"".join(of_piece(part) if i % 2 else packed_ids(known, part) for i, part in enumerate(parts) if part)
+    first, *words = text.split(" ")
+    try:
+        return b"".join([*map(of_piece, byte_bpe.pieces(known.path, first)), *map(known.__getitem__, words)])
+    except UnevenSpaces:
+        return b"".join(map(of_piece, byte_bpe.pieces(known.path, text)))
 
 
 def write_tokens(df: DataFrame, tokenizer: str, folder: str, doc_id: str = "doc_id", text: str = "text",
@@ -85,7 +113,7 @@ def write_tokens(df: DataFrame, tokenizer: str, folder: str, doc_id: str = "doc_
         batches = (b for b in batches if b.num_rows)
         if (head := next(batches, None)) is None:
             return
-        part, cache = TaskContext.get().partitionId(), PieceIds(tokenizer, dtype)
+        part, known = TaskContext.get().partitionId(), WordIds(tokenizer, dtype)
         name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}"
         docs, tokens = 0, 0
         with (open(f"{target}/{name}.ids", "wb") as ids, open(f"{target}/{name}.offsets", "wb") as offsets,
@@ -93,7 +121,7 @@ def write_tokens(df: DataFrame, tokenizer: str, folder: str, doc_id: str = "doc_
             offsets.write(np.int64(0).tobytes())
             for batch in itertools.chain([head], batches):
                 for a, b in slices(batch.column(1)):
-                    packed = [packed_ids(tokenizer, cache, t or "") + end for t in batch.column(1).slice(a, b - a).to_pylist()]
+                    packed = [packed_ids(known, t or "") + end for t in batch.column(1).slice(a, b - a).to_pylist()]
                     ids.writelines(packed)
                     ends = tokens + np.cumsum([len(p) // dtype.itemsize for p in packed], dtype="<i8")
                     offsets.write(ends.tobytes())
