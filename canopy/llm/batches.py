@@ -28,7 +28,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
 
 
 def map_texts(df: DataFrame, keep: Sequence[str], text: str, outputs: str,
-              start: Callable[[], Callable[[list[str]], Columns]]) -> DataFrame:
+              start: Callable[[], Callable[[list[str]], Columns]], slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``keep`` columns of ``df`` and, per row, what a function finds in its text.
 
     ``start`` runs once in each task and returns the function from a list of
@@ -43,7 +43,7 @@ def map_texts(df: DataFrame, keep: Sequence[str], text: str, outputs: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for first, end in slices(batch.column(width)):
+            for first, end in slices(batch.column(width), slice_bytes):
                 part = batch.slice(first, end - first)
                 found = work([t or "" for t in part.column(width).to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns[:width], *found], [*keep, *names])

@@ -23,6 +23,7 @@ from canopy.llm.boosting import sigmoid
 from canopy.llm.common import saved
 
 SLOTS, WIDTH, NONZERO = 1 << 13, 32, 2
+SLICE_BYTES = 2_000_000
 FORMS = 1 << 9
 """Slots at the start that hold word forms (punctuation, case, digits) instead of letters."""
 
@@ -38,7 +39,7 @@ class WordSlots(dict):
         letters = "".join(filter(str.isalpha, word))
         form = "".join(c for c in word if not c.isalpha())[:3] + ("A" if letters.isupper() and len(letters) > 1 else "a" if letters else "") + str(min(len(letters), 24) // 8)
         made = (FORMS + zlib.crc32(letters.lower().encode()) % (SLOTS - FORMS)) << 16 | zlib.crc32(form.encode()) % FORMS
-        if len(self) >= 1_000_000:
+        if len(self) >= 500_000:
             self.clear()
         self[word] = made
         return made
@@ -63,7 +64,7 @@ def neighbour_sums(docs: DataFrame, text: str = "text") -> np.ndarray:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, table = WordSlots(), np.zeros(SLOTS * WIDTH)
         for batch in batches:
-            for a, b in slices(batch.column(0)):
+            for a, b in slices(batch.column(0), SLICE_BYTES):
                 letters, forms, ends = slots(known, [t or "" for t in batch.column(0).slice(a, b - a).to_pylist()])
                 inside = np.ones(max(0, len(letters) - 1), bool)
                 inside[ends[(ends > 0) & (ends < len(letters))] - 1] = False
@@ -175,7 +176,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
         known = WordSlots()
         return lambda texts: [pa.array([row.tobytes() for row in pooled(vectors, *slots(known, texts))], pa.binary())]
 
-    found = saved(map_texts(docs, [doc_id], text, "pooled binary", start), "pooled-vectors")
+    found = saved(map_texts(docs, [doc_id], text, "pooled binary", start, SLICE_BYTES), "pooled-vectors")
     known = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("__id"), F.col(label).cast("double").alias("__label"))
     rows = (found.join(known, F.col(doc_id) == F.col("__id")).select("pooled", "__label", F.xxhash64("__id").alias("h"))
             .orderBy("h", "pooled").limit(train_rows).toPandas())

@@ -1,6 +1,6 @@
 """Quality rules over whole texts, run as a cascade in the order that rejects soonest.
 
-Every rule is a column expression, true where a text fails. On a sample, each
+Every rule is a condition on a text's measures, true where the text fails. On a sample, each
 rule's cost (time) and selectivity (share rejected) are estimated; the cascade
 then tries rules by rejections per cost and stops at a text's first failure.
 The order changes the work done, never the verdict.
@@ -21,18 +21,14 @@ WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 
 
-def characters_outside(text: Column, characters: str) -> Column:
-    return F.char_length(F.translate(text, characters, ""))
-
-
 def word_characters(text: Column) -> Column:
     """Code points that belong to words."""
-    return characters_outside(text, SPACES).cast("long")
+    return (F.char_length(text) - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]"))).cast("long")
 
 
 def symbol_count(text: Column) -> Column:
     """Characters of ``SYMBOLS``."""
-    return (F.char_length(text) - characters_outside(text, SYMBOLS)).cast("long")
+    return F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long")
 
 
 def repeated_lines(text: Column) -> Column:
@@ -69,35 +65,36 @@ def repeated_words(text: Column) -> Column:
     return let(F.transform(words(text), lambda w: F.xxhash64(w)), of_hashes)
 
 
-def doubled_words(text: Column) -> Column:
-    """Words equal to the word before them."""
-    return let(words(text), lambda w: F.size(F.filter(w, lambda one, i: F.coalesce(one == F.get(w, i - 1), F.lit(False)))).cast("long"))
-
-
-def measures(text: Column) -> dict[str, Column]:
-    """The measures that quality reports list."""
-    text = F.coalesce(text, F.lit(""))
-    return {"n_words": word_count(text), "word_chars": word_characters(text), "n_symbols": symbol_count(text),
-            "n_dup_lines": repeated_lines(text), "n_repeat_words": repeated_words(text)}
-
+MEASURES: Mapping[str, Callable[[Column], Column]] = {
+    "n_words": word_count,
+    "word_chars": word_characters,
+    "n_symbols": symbol_count,
+    "n_dup_lines": repeated_lines,
+    "n_repeat_words": repeated_words,
+    "n_lines": lambda text: (1 + F.regexp_count(text, F.lit("\n"))).cast("long"),
+}
 
-Rules = Mapping[str, Callable[[Column], Column]]
+Measure = Callable[[str], Column]
+Rules = Mapping[str, Callable[[Measure], Column]]
+"""Each rule says, from the measures it asks for, whether a text fails."""
 
 BASE_RULES: Rules = {
-    "few words": lambda text: word_count(text) < 10,
-    "repeated words": lambda text: 100 * repeated_words(text) > 20 * word_count(text),
+    "few words": lambda m: m("n_words") < 10,
+    "repeated words": lambda m: 100 * m("n_repeat_words") > 20 * m("n_words"),
 }
-"""Rules whose measures a report lists anyway."""
-
 MORE_RULES: Rules = {
-    "symbols": lambda text: 10 * symbol_count(text) > word_count(text),
-    "long words": lambda text: word_characters(text) > 15 * word_count(text),
-    "short words": lambda text: word_characters(text) < 2 * word_count(text),
-    "repeated lines": lambda text: 2 * repeated_lines(text) > F.size(F.split(text, "\n")),
-    "doubled words": lambda text: 10 * doubled_words(text) > 3 * word_count(text),
+    "symbols": lambda m: 10 * m("n_symbols") > m("n_words"),
+    "long words": lambda m: m("word_chars") > 15 * m("n_words"),
+    "short words": lambda m: m("word_chars") < 2 * m("n_words"),
+    "repeated lines": lambda m: 2 * m("n_dup_lines") > m("n_lines"),
 }
 
 
+def of_text(text: Column) -> Measure:
+    """Measures computed from a text where a rule asks for them."""
+    return lambda name: MEASURES[name](F.coalesce(text, F.lit("")))
+
+
 @dataclass(frozen=True)
 class Estimate:
     """What a rule did on the sample: share of texts rejected, and seconds taken."""
@@ -119,37 +116,37 @@ def order_rules(docs: DataFrame, rules: Rules, doc_id: str = "doc_id", text: str
         found = []
         for name, rule in rules.items():
             began = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule(F.col("text")))).first()[0]
+            rejected = sample.agg(F.count_if(rule(of_text(F.col("text"))))).first()[0]
             found.append(Estimate(name, rejected / total, time.perf_counter() - began))
     finally:
         sample.unpersist()
     return sorted(found, key=lambda e: (-e.worth, e.seconds))
 
 
-def first_failure(text: Column, rules: Rules, order: list[Estimate]) -> Column:
+def first_failure(measure: Measure, rules: Rules, order: list[Estimate]) -> Column:
     """The first rule in the cascade that a text fails, NULL if it passes all. Later rules aren't run."""
-    text = F.coalesce(text, F.lit(""))
     verdict = F.lit(None).cast("string")
     for estimate in reversed(order):
-        verdict = F.when(rules[estimate.rule](text), F.lit(estimate.rule)).otherwise(verdict)
+        verdict = F.when(rules[estimate.rule](measure), F.lit(estimate.rule)).otherwise(verdict)
     return verdict
 
 
 def measure_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample_rows: int = 1000) -> DataFrame:
     """One row per document: its measures, ``base_failed``, ``failed_rule`` and ``kept``.
 
+    The measures are listed for every document, so the cascade reads them here.
     NULL counts as an empty text, which fails for its few words. Repeated rows
     stay; other columns are dropped; an empty table gives an empty result.
     """
     order = order_rules(docs, MORE_RULES, doc_id, text, sample_rows)
-    found = docs.select(F.col(doc_id), F.col(text).alias("__text"), *[c.alias(n) for n, c in measures(F.col(text)).items()])
-    base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    found = docs.select(F.col(doc_id), *[of_text(F.col(text))(name).alias(name) for name in MEASURES])
+    base = BASE_RULES["few words"](F.col) | BASE_RULES["repeated words"](F.col)
     rated = found.withColumn("base_failed", base).withColumn(
-        "failed_rule", F.when(F.col("base_failed"), F.lit("base")).otherwise(first_failure(F.col("__text"), MORE_RULES, order)))
-    return rated.withColumn("kept", F.col("failed_rule").isNull()).drop("__text")
+        "failed_rule", F.when(F.col("base_failed"), F.lit("base")).otherwise(first_failure(F.col, MORE_RULES, order)))
+    return rated.withColumn("kept", F.col("failed_rule").isNull()).drop("n_lines")
 
 
 def keep_good(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample_rows: int = 1000) -> DataFrame:
-    """Documents that pass every rule, with all their columns."""
+    """Documents that pass every rule, with all their columns. Measures are only taken as far as the cascade gets."""
     rules = {**BASE_RULES, **MORE_RULES}
-    return docs.where(first_failure(F.col(text), rules, order_rules(docs, rules, doc_id, text, sample_rows)).isNull())
+    return docs.where(first_failure(of_text(F.col(text)), rules, order_rules(docs, rules, doc_id, text, sample_rows)).isNull())

@@ -27,6 +27,7 @@ from canopy.llm import byte_bpe
 from canopy.llm.batches import map_texts
 
 CHUNK = 512
+COUNTED_PIECES = 1_500_000
 
 # Classes read by the splitter: letters that can end a contraction stand alone.
 LETTERS = "stmdrvle"
@@ -154,38 +155,39 @@ class PieceTransducer(dict):
                 raise ValueError("the vocabulary doesn't number its tokens in merge order")
             self.merged[a, b], self.halves[made] = made, (a, b)
         self.longest = max(map(len, self.ids))
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
 
-    def stable(self, left: int, right: int) -> bool:
+    def stable(self, left: int, right: int, key: int) -> bool:
         """Whether two tokens stay as they are when their bytes stand side by side.
 
         Merges are undone, latest first, along the border; a merge across it
         that comes earlier than the one undone would have changed the tokens.
         """
-        known = self.pairs.get((left, right))
-        if known is None:
-            a, b, before = left, right, 1 << 62
-            while (known := self.merged.get((a, b), before) >= before) and (a in self.halves or b in self.halves):
-                if a > b:
-                    before, a = a, self.halves[a][1]
-                else:
-                    before, b = b + 1, self.halves[b][0]
-            if len(self.pairs) >= 2_000_000:
-                self.pairs.clear()
-            self.pairs[left, right] = known
+        a, b, before = left, right, 1 << 62
+        while (known := self.merged.get((a, b), before) >= before) and (a in self.halves or b in self.halves):
+            if a > b:
+                before, a = a, self.halves[a][1]
+            else:
+                before, b = b + 1, self.halves[b][0]
+        if len(self.pairs) >= 2_000_000:
+            self.pairs.clear()
+        self.pairs[key] = known
         return known
 
     def __missing__(self, piece: str) -> int:
-        data, ids = piece.encode(), self.ids
+        data, ids, pairs = piece.encode(), self.ids, self.pairs
         last, emitted = [-1], [0]
         for end in range(1, len(data) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = ids.get(data[start:end])
-                if token is not None and (not start or self.stable(last[start], token)):
+                if token is None:
+                    continue
+                key = last[start] << 32 | token
+                if not start or (known := pairs.get(key)) or known is None and self.stable(last[start], token, key):
                     last.append(token)
                     emitted.append(emitted[start] + 1)
                     break
-        if len(self) >= byte_bpe.CACHED_PIECES:
+        if len(self) >= COUNTED_PIECES:
             self.clear()
         self[piece] = emitted[-1]
         return emitted[-1]
