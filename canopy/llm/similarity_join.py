@@ -279,7 +279,7 @@ def with_pivots(groups: DataFrame, buckets: int) -> DataFrame:
                 rows = unpack([blob])
                 first = np.concatenate([[True], rows[1:, 0] != rows[:-1, 0]])
                 pairs = distinct_rows(np.stack([rows[first, 1][np.cumsum(first) - 1], rows[:, 1]], axis=1)[~first])
-                yield from_rows(list(dealt(pairs, mix((pairs[:, 0] ^ pairs[:, 1] << 1).view(np.uint64)), buckets)), PACKED.names, PACKED)
+                yield from_rows(packed_pairs(pairs, buckets), PACKED.names, PACKED)
 
     return groups.select("rows").mapInArrow(run, "bucket int, rows binary")
 
@@ -300,11 +300,20 @@ def unsettled(groups: DataFrame, apart: np.ndarray) -> DataFrame:
     return groups.mapInArrow(run, "number long, set long")
 
 
-def comparing(percent: int, all_pairs: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    return lambda rows: compared(rows, percent, all_pairs)
+def comparing(percent: int, all_pairs: bool, buckets: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """:func:`compared` with its pairs packed by bucket, since many groups hold the same pair."""
 
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(packed_pairs(compared(rows, percent, all_pairs), buckets), columns=PACKED.names)
 
-def compared(rows: pd.DataFrame, percent: int, all_pairs: bool) -> pd.DataFrame:
+    return run
+
+
+def packed_pairs(pairs: np.ndarray, buckets: int) -> list[tuple[int, bytes]]:
+    return list(dealt(pairs, mix((pairs[:, 0] ^ pairs[:, 1] << 1).view(np.uint64)), buckets))
+
+
+def compared(rows: pd.DataFrame, percent: int, all_pairs: bool) -> np.ndarray:
     """Pairs of a group's members in different components whose sizes and bucket counts allow a link.
 
     Without ``all_pairs``, only those with the group's central member.
@@ -321,7 +330,7 @@ def compared(rows: pd.DataFrame, percent: int, all_pairs: bool) -> pd.DataFrame:
             j = j[j > i] if all_pairs else j
             j = j[np.abs(counts[j] - counts[i]).sum(axis=1) <= most_different(sizes[j], sizes[i], percent)]
             found.append(np.stack([np.minimum(names[j], names[i]), np.maximum(names[j], names[i])], axis=1))
-    return pd.DataFrame(distinct_rows(np.concatenate(found)), columns=["a", "b"])
+    return distinct_rows(np.concatenate(found))
 
 
 def join_similar(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -364,7 +373,7 @@ def join_similar(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", tex
     for all_pairs in (False, True):
         placed = members.join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
         dealt_out = placed.groupBy(F.pmod(F.xxhash64("number"), F.lit(buckets)).alias("deal"))
-        more = dealt_out.applyInPandas(comparing(percent, all_pairs), "a long, b long").distinct()
+        more = distinct_pairs(dealt_out.applyInPandas(comparing(percent, all_pairs, buckets), "bucket int, rows binary"))
         late = saved(similar(saved(more, "further-pairs"), sets, percent).where("linked").select("a", "b"), "further-links")
         if not late.isEmpty():
             links = links.union(late)

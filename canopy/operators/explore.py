@@ -214,14 +214,13 @@ MAP_COLUMNS = ("tree_id", "lat", "long", SPECIES, CONDITION)
 def filtered_map_sample(c: DataFrame, filters: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """Per saved selection, a uniform sample of at most ``n`` selected rows.
 
-    Every row draws one ``u``; the selection's sample is its ``n`` rows with
-    the smallest ``u``. Those are among the ``n`` smallest of each pattern
-    group the selection covers, so only pattern groups are ranked (each
-    through the thresholded ranking in ``sampling``) and a selection ranks
-    at most (patterns x n) candidates.
+    Every row draws one number from its content; the selection's sample is its
+    ``n`` rows with the smallest draws. Those are among the ``n`` smallest of their
+    own species and condition, so rows are ranked once per such pair, and only
+    the survivors are copied to the wider groups that selections ask for.
     """
-    drawn = with_draw(c.select(*MAP_COLUMNS), seed).select("*", F.inline(_levels()))
-    per_group = smallest_per_group(drawn, [PAT_S, PAT_C], n)
+    drawn = smallest_per_group(with_draw(c.select(*MAP_COLUMNS), seed), [SPECIES, CONDITION], n)
+    per_group = smallest_per_group(drawn.select("*", F.inline(_levels())), [PAT_S, PAT_C], n)
     patterns = selection_patterns(filters)
     grp = per_group.withColumnsRenamed({PAT_S: "_ls", PAT_C: "_lc"})
     joined = patterns.join(

@@ -23,6 +23,8 @@ from canopy.functions.geo import valid_point
 HOLDOUT_MODULUS = 5
 MISSING_LABEL = "(none)"
 MISSING_NUMBER = -1.0
+NAME_SLOTS = 512
+"""Names are hashed into this many classes, so models don't grow with the number of names."""
 
 
 def is_holdout(col: str = "tree_id") -> Column:
@@ -46,14 +48,14 @@ def _nearest(centres: Sequence[tuple[float, float]]) -> Column:
     return F.array_min(cands)["i"]
 
 
-def location_zones(c: DataFrame, k: int = 50, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def location_zones(c: DataFrame, k: int = 50, seed: int = 7, max_rounds: int = 1000) -> DataFrame:
     """K-means zones of valid tree positions: centre and member count per zone.
 
     MLlib's k-means (k-means|| initialisation, Lloyd iterations to a fixed
     point) finds the centres. Exact Lloyd rounds then recompute each centre
     as its members' mean and reassign until no centre moves, so every point
     is nearest to its own zone's centre and each centre is its members'
-    mean. Only the k centres travel to the driver; the points are persisted
+    mean. If centres still move after ``max_rounds``, an error is raised. Only the k centres travel to the driver; the points are persisted
     while the rounds run, and the k result rows are checkpointed to the
     session's checkpoint folder before the points are released.
     """
@@ -83,6 +85,8 @@ def location_zones(c: DataFrame, k: int = 50, seed: int = 7, max_rounds: int = 5
             centres = new
             if moved <= 1e-12:
                 break
+        else:
+            raise RuntimeError(f"zone centres still move after {max_rounds} rounds")
         shared_dir(pts.sparkSession)
         return (
             pts.withColumn("cluster_id", _nearest(centres))
@@ -101,7 +105,8 @@ def location_zones(c: DataFrame, k: int = 50, seed: int = 7, max_rounds: int = 5
 
 def _prepared(df: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     """Add filled copies of the features; the caller's columns stay as they are."""
-    cols = {f"_f_{c}": F.coalesce(F.col(c).cast("string"), F.lit(MISSING_LABEL)) for c in categorical}
+    slot = lambda c: F.pmod(F.xxhash64(F.coalesce(F.col(c).cast("string"), F.lit(MISSING_LABEL))), F.lit(NAME_SLOTS))
+    cols = {f"_f_{c}": slot(c).cast("string") for c in categorical}
     for n in numeric:
         cols[f"_k_{n}"] = F.col(n).isNotNull().cast("double")
         cols[f"_f_{n}"] = F.coalesce(F.col(n).cast("double"), F.lit(MISSING_NUMBER))
@@ -129,7 +134,7 @@ SIZE_FEATURES = ("height", "spread", "trunk")
 def fit_health_classifier(train: DataFrame) -> PipelineModel:
     """Multinomial logistic regression on one-hot labels and filled sizes.
 
-    One-hot coding keeps every species, age class and town as its own
+    One-hot coding gives every slot of species, age class and town its own
     coefficient; fitting is a few distributed gradient passes, whatever
     the number of labels.
     """
@@ -180,7 +185,7 @@ def fit_height_model(train: DataFrame, seed: int = 13) -> PipelineModel:
     data = _prepared(train, HEIGHT_CATEGORICAL, HEIGHT_NUMERIC)
     indexers, assembler = _feature_stages(HEIGHT_CATEGORICAL, HEIGHT_NUMERIC)
     forest = RandomForestRegressor(
-        labelCol="height", featuresCol="_features", numTrees=15, maxDepth=8, subsamplingRate=0.7,
+        labelCol="height", featuresCol="_features", numTrees=15, maxDepth=8, subsamplingRate=1.0,
         maxBins=_max_bins(data, HEIGHT_CATEGORICAL), seed=seed, predictionCol="predicted_height",
     )
     return Pipeline(stages=[*indexers, assembler, forest]).fit(data)

@@ -1,99 +1,49 @@
-"""Exact, repeatable, uniform samples of at most ``n`` rows per group.
+"""Exact, repeatable, uniform samples of at most ``n`` rows.
 
-Each row draws ``u = rand(seed)``; a group's sample is its ``n`` rows with
-the smallest ``u``, which is a uniform draw without replacement. Copies of a
-row draw independent values, so a row present ``k`` times can appear up to
-``k`` times.
-
-Ranking a whole group would put a hot group (a third of all rows) in one
-task. A whole-table sample counts rows per bucket of ``u`` and ranks only
-the rows up to the bucket where the count reaches ``n``. Per group, each
-group keeps only rows under a threshold chosen so that
-about ``n + 6 sqrt(n) + 10`` rows survive: for a group of ``N`` rows,
-``t = min(1, (n + 6 sqrt(n) + 10) / N)``. Fewer than ``min(n, N)``
-survivors is a six-sigma event; such a group is detected and re-drawn from
-all of its rows, so the result is always exact. The rank then runs over at
-most a few thousand rows per group.
-
-``rand`` is seeded per partition, so the same seed over the same files and
-configuration gives the same sample; the values are drawn right after the
-scan, before any shuffle.
+Every row draws a number that depends only on the seed, the row's content and,
+among equal rows, on a copy number. The sample is the ``n`` rows with the
+smallest draws: a uniform draw without replacement that doesn't change when
+files are split, rewritten or read in another order. Equal rows are counted
+before they draw, so a row present ``k`` times can appear up to ``k`` times.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.operators.sequences import null_safe_join
-
 U = "_u"
 
 
 def with_draw(df: DataFrame, seed: int) -> DataFrame:
-    return df.withColumn(U, F.rand(seed))
-
-
-def _threshold(n: int, size: Column) -> Column:
-    keep = float(n + 6 * math.sqrt(n) + 10)
-    return F.least(F.lit(1.0), F.lit(keep) / size)
+    """``df`` with a draw for each row; equal rows are combined before they are shuffled."""
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return numbered.select(*df.columns, F.xxhash64(F.lit(seed), *df.columns, "_copy").alias(U))
 
 
 def smallest_per_group(df: DataFrame, keys: Sequence[str], n: int, order: str = U) -> DataFrame:
     """Rows of ``df`` with the ``n`` smallest ``order`` values in each group of ``keys``.
 
-    NULL is a key value like any other. With no keys the whole frame is one group.
+    NULL is a key value like any other. Spark limits each group before the
+    shuffle as well, so a hot group sends at most ``n`` rows from each task.
     """
-    keys = list(keys)
-    if not keys:
-        return smallest_overall(df, n, order)
-
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    marked = null_safe_join(df, sizes, keys, "inner")
-    cand = marked.where(F.col(order) <= _threshold(n, F.col("_size")))
-    got = cand.groupBy(*keys).agg(F.count(F.lit(1)).alias("_got"))
-    short = (
-        null_safe_join(sizes, got, keys, "left")
-        .where(F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.lit(n).cast("bigint"), F.col("_size")))
-        .select(*keys)
-    )
-    # ``short`` lists the groups whose draw fell short: almost always none, and
-    # never more rows than there are groups. Broadcasting it keeps the
-    # fallback branch a scan and probe, with no shuffle of the rows.
-    short = F.broadcast(short)
-    pool = null_safe_join(cand, short, keys, "left_anti").drop("_size").unionByName(
-        null_safe_join(df, short, keys, "left_semi")
-    )
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    return pool.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
+    return df.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
 
 
-# Buckets of the draw for a whole-table sample: the running count over them
-# runs in one task, so their number is fixed; rows past the cut are never
-# ranked. About rows / 2**20 extra rows reach the final ranking.
-DRAW_BUCKETS = 1 << 20
-
-
-def smallest_overall(df: DataFrame, n: int, order: str = U) -> DataFrame:
-    """The ``n`` rows with the smallest ``order`` in [0, 1), exactly, in two passes.
+def bounded_sample(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows of ``df``, uniform without replacement.
 
-    The first pass counts rows per bucket of ``order``; the bucket where the
-    running count reaches ``min(n, rows)`` is the cut, and only rows in
-    buckets up to it are ranked.
+    Only 64-bit digests of the rows are shuffled to count copies. The rows
+    behind the ``n`` smallest draws are then fetched by their digests.
     """
-    bucket = F.floor(F.col(order) * F.lit(DRAW_BUCKETS)).cast("long")
-    counts = df.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_k"))
-    running = counts.withColumn(
-        "_cum", F.sum("_k").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
-    )
-    total = counts.agg(F.sum("_k")).scalar()
-    cut = running.where(F.col("_cum") >= F.least(F.lit(n).cast("bigint"), total)).agg(F.min("_b")).scalar()
-    return df.where(bucket <= cut).orderBy(order).limit(n)
-
-
-def bounded_sample(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows of ``df``, uniform without replacement."""
-    return smallest_per_group(with_draw(df, seed), [], n).drop(U)
+    marked = df.withColumn("_digest", F.xxhash64(*df.columns))
+    copies = marked.groupBy("_digest").agg(F.count(F.lit(1)).alias("_copies"))
+    draws = copies.select("_digest", F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+    drawn = draws.orderBy(F.xxhash64(F.lit(seed), "_digest", "_copy"), "_digest").limit(n)
+    taken = drawn.groupBy("_digest").agg(F.count(F.lit(1)).alias("_taken"))
+    found = marked.join(F.broadcast(taken), "_digest").dropDuplicates(["_digest"])  # at most n rows
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_taken"))).select(*df.columns)

@@ -15,7 +15,7 @@ from canopy.plans import trees as tree_plans
 from canopy.plans import store as versioned
 from canopy.plans.common import cleaned, raw_surveys
 from canopy.sources.tables import first_available
-from conftest import rows_of, same_rows
+from table_checks import rows_of, same_rows
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from canopy.operators import explore, sampling
 from canopy.plans import dashboard
 from canopy.plans.common import cleaned
-from conftest import norm
+from table_checks import norm
 
 
 def _multiset(df, cols):
@@ -39,6 +39,17 @@ def test_bounded_sample_repeatable_and_seed_dependent(spark, small):
     assert a != d
 
 
+def test_samples_do_not_depend_on_how_rows_are_stored(spark, small, scratch):
+    c = cleaned(spark, small)
+    filters = dashboard.saved_filters(spark, small)
+    path = f"{scratch}/rewritten"
+    c.repartition(13, "town").sortWithinPartitions("height").write.parquet(path)
+    again = spark.read.parquet(path)
+    assert _multiset(sampling.bounded_sample(c, 200, 5), c.columns) == _multiset(sampling.bounded_sample(again, 200, 5), c.columns)
+    one, two = (explore.filtered_map_sample(x, filters, 20, 5) for x in (c, again))
+    assert _multiset(one, one.columns) == _multiset(two, one.columns)
+
+
 def test_copies_are_drawn_independently(spark):
     # 300 identical rows and 300 distinct ones: a sample of 100 must be able
     # to hold some but not all copies.

@@ -10,7 +10,7 @@ from canopy.functions.geo import valid_point
 from canopy.operators import estimates, spatial, summaries
 from canopy.plans import maps, quality
 from canopy.plans.common import cleaned
-from conftest import rows_of, same_rows
+from table_checks import rows_of, same_rows
 
 
 def test_pyramid_levels_add_up_and_match_clusters(spark, small):
