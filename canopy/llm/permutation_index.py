@@ -29,12 +29,10 @@ BLOCK = 20_000
 
 
 def usable(df: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """(id, v): vectors of the most frequent length without NULL, infinite or only zero components."""
+    """(id, v): vectors without NULL, infinite or only zero components."""
     v = F.col(vector).cast("array<double>")
     fine = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf)) & F.exists(v, lambda x: x != 0)
-    found = df.where(F.col(vec_id).isNotNull()).select(F.col(vec_id).cast("long").alias("id"), v.alias("v")).where(fine)
-    common = found.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return found.where(F.size("v") == (common.n if common else 0))
+    return df.where(F.col(vec_id).isNotNull()).select(F.col(vec_id).cast("long").alias("id"), v.alias("v")).where(fine)
 
 
 def level(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -84,13 +82,17 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "v
 
     Nearness is the inner product in double precision; ties go to the smaller
     id. A query never finds its own id. NULL ids, and vectors that are NULL,
-    zero or not finite, take no part. From each block, ``share`` of the vectors
+    zero, not finite or not of the most frequent
+    number of components, take no part. From each block, ``share`` of the vectors
     are reranked, ``least`` at least. Of equal vectors only the ``k + 1`` with the
     smallest ids are posted, since no other can be among the nearest ``k``.
     """
     spark = vectors.sparkSession
     rows = usable(vectors, vec_id, vector)
-    asked = usable(queries, vec_id, vector).dropDuplicates(["id"])
+    common = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    width = common.n if common else 0
+    rows = rows.where(F.size("v") == width)
+    asked = usable(queries, vec_id, vector).where(F.size("v") == width).dropDuplicates(["id"])
     schema = "query_id long, rank int, vec_id long, score double"
     longest = rows.select(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()[0]
     if longest is None:
