@@ -68,6 +68,14 @@ def load(path: str):
     return Tokenizer.from_file(path)
 
 
+@functools.cache
+def byte_letters() -> dict[int, str]:
+    """The character that spells each byte in a vocabulary file: printable ones themselves, the rest from 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 @functools.cache
 def special_tokens(path: str) -> dict[str, int]:
     """Special strings that the tokenizer turns into one id wherever a text holds them."""

@@ -143,8 +143,7 @@ class PieceTransducer(dict):
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             model = json.load(f)["model"]
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(x for x in range(256) if x not in set(plain))}
+        byte_of = {letter: b for b, letter in byte_bpe.byte_letters().items()}
         spelled = {token: bytes(byte_of[c] for c in token) for token in model["vocab"] if all(c in byte_of for c in token)}
         self.ids = {spelled[t]: i for t, i in model["vocab"].items() if t in spelled}
         self.merged, self.halves = {}, {}

@@ -21,6 +21,7 @@ from __future__ import annotations
 import itertools
 import json
 import os
+import struct
 import uuid
 from collections.abc import Iterator
 
@@ -43,13 +44,18 @@ def local_path(folder: str) -> str:
 
 
 class PieceIds(dict):
-    """Packed token ids by piece, filled from the tokenizer when a piece is first met."""
+    """Packed token ids by piece, filled from the vocabulary's merges when a piece is first met."""
 
     def __init__(self, path: str, dtype: np.dtype):
-        self.encode, self.dtype = byte_bpe.load(path).encode, dtype
+        self.merge, self.letters, self.code = byte_bpe.load(path).model.tokenize, byte_bpe.byte_letters(), dtype.char
+        self.specials = {special: self.pack([token]) for special, token in byte_bpe.special_tokens(path).items()}
+
+    def pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
+        spelled = piece.encode().decode("latin-1").translate(self.letters)
+        ids = self.pack([token.id for token in self.merge(spelled)])
         if len(self) >= byte_bpe.CACHED_PIECES:
             self.clear()
         self[piece] = ids
@@ -84,7 +90,7 @@ def packed_ids(known: WordIds, text: str) -> bytes:
     of_piece = known.of_piece.__getitem__
     parts = byte_bpe.between_specials(known.path, text)
     if len(parts) > 1:
-        return b"".join(of_piece(part) if i % 2 else packed_ids(known, part) for i, part in enumerate(parts) if part)
+        return b"".join(known.of_piece.specials[part] if i % 2 else packed_ids(known, part) for i, part in enumerate(parts) if part)
     first, *words = text.split(" ")
     try:
         return b"".join([*map(of_piece, byte_bpe.pieces(known.path, first)), *map(known.__getitem__, words)])
