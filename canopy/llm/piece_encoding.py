@@ -23,6 +23,7 @@ MARK = "▁"
 """Stands for a space in normalised texts and pieces."""
 
 CACHED_UNITS = 600_000
+SLICE_BYTES = 2_000_000
 
 
 class CharacterMap:
@@ -170,4 +171,4 @@ def encode_pieces(df: DataFrame, model: str, keep: tuple[str, ...] = ("doc_id",)
 
         return work
 
-    return map_texts(df, keep, text, "ids binary, starts binary, ends binary, decoded string", start)
+    return map_texts(df, keep, text, "ids binary, starts binary, ends binary, decoded string", start, SLICE_BYTES)
