@@ -21,6 +21,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
+# One struct of the keys and the slice. Structs with equal NULL fields are equal,
+# so a plain equality join on it pairs NULL keys too and reuses the windows' partitioning.
+CELL = "_cell"
+
+
+def _with_cell(df: DataFrame, keys: Sequence[str], slice_expr: Column) -> DataFrame:
+    return df.withColumn(CELL, F.struct(*keys, slice_expr.alias(SLICE)))
+
+
+def _across_slices(keys: Sequence[str], descending: bool = False):
+    """Window over one key's slice summaries."""
+    at = F.col(CELL)[SLICE]
+    return Window.partitionBy(*[F.col(CELL)[k] for k in keys]).orderBy(at.desc() if descending else at)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -54,41 +67,23 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     prev = direction == "previous"
     prefix = prefix if prefix is not None else ("prev_" if prev else "next_")
     keys, order, values = list(keys), list(order), list(values)
-    sliced = df.withColumn(SLICE, slice_expr)
+    sliced = _with_cell(df, keys, slice_expr)
     ordering = _order_cols(order) if prev else [F.col(c).desc() for c in order]
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*ordering)
+    in_slice = Window.partitionBy(CELL).orderBy(*ordering)
     local = sliced.withColumns(
         {f"_n_{v}": F.lag(v).over(in_slice) for v in values}
     ).withColumn("_edge", F.row_number().over(in_slice) == 1)
 
     edge_row = F.struct(*[F.col(v).alias(v) for v in values])
     pick = F.max_by if prev else F.min_by
-    summaries = sliced.groupBy(*keys, SLICE).agg(pick(edge_row, F.struct(*order)).alias("_end"))
-    across = Window.partitionBy(*keys).orderBy(F.col(SLICE) if prev else F.col(SLICE).desc())
-    carry = summaries.select(*keys, SLICE, F.lag("_end").over(across).alias("_carry"))
+    summaries = sliced.groupBy(CELL).agg(pick(edge_row, F.struct(*order)).alias("_end"))
+    across = _across_slices(keys, descending=not prev)
+    carry = summaries.select(CELL, F.lag("_end").over(across).alias("_carry"))
 
-    joined = null_safe_join(local, carry, [*keys, SLICE], "left")
+    joined = local.join(carry, CELL, "left")
     return joined.withColumns(
         {f"{prefix}{v}": F.when(F.col("_edge"), F.col("_carry")[v]).otherwise(F.col(f"_n_{v}")) for v in values}
-    ).drop(SLICE, "_edge", "_carry", *[f"_n_{v}" for v in values])
-
-
-def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
-                  slice_expr: Column) -> DataFrame:
-    """``out`` = the last non-NULL ``value`` at or before each row within its key."""
-    keys, order = list(keys), list(order)
-    sliced = df.withColumn(SLICE, slice_expr)
-    upto = Window.partitionBy(*keys, SLICE).orderBy(*_order_cols(order)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = sliced.withColumn("_in", F.last(value, ignorenulls=True).over(upto))
-    # One summary per (key, slice): the slice's last non-NULL value, or NULL.
-    ordered_if_set = F.when(F.col(value).isNotNull(), F.struct(*order))
-    summaries = sliced.groupBy(*keys, SLICE).agg(F.max_by(value, ordered_if_set).alias("_last"))
-    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summaries.select(*keys, SLICE, F.last("_last", ignorenulls=True).over(before).alias("_carry"))
-    joined = null_safe_join(local, carry, [*keys, SLICE], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_in"), F.col("_carry"))).drop(SLICE, "_in", "_carry")
+    ).drop(CELL, "_edge", "_carry", *[f"_n_{v}" for v in values])
 
 
 def with_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_expr: Column,
@@ -104,12 +99,12 @@ def with_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_ex
     One window per (key, slice) finds starts inside a slice; one summary
     row per (key, slice) - its first and last rows and its last start -
     decides whether a slice's first row starts a run and carries the open
-    run into later slices. The summary aggregate reuses the window's
-    partitioning, so the row-level data is shuffled once.
+    run into later slices. The summary aggregate and the join back to the rows
+    reuse the window's partitioning; only summaries are shuffled again.
     """
     keys, order, compare = list(keys), list(order), list(compare)
-    sliced = df.withColumn(SLICE, slice_expr)
-    w = Window.partitionBy(*keys, SLICE).orderBy(*_order_cols(order))
+    sliced = _with_cell(df, keys, slice_expr)
+    w = Window.partitionBy(CELL).orderBy(*_order_cols(order))
     prev_local = {c: F.lag(c).over(w) for c in compare}
     loc = sliced.withColumns({f"_p_{c}": e for c, e in prev_local.items()}).withColumn(
         "_rn", F.row_number().over(w)
@@ -122,12 +117,12 @@ def with_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_ex
     loc = loc.withColumn("_run", F.last("_ls", ignorenulls=True).over(upto))
 
     at = F.struct(*order)
-    summary = loc.groupBy(*keys, SLICE).agg(
+    summary = loc.groupBy(CELL).agg(
         F.min_by(F.struct(*[F.col(c) for c in dict.fromkeys([*compare, start_value])]), at).alias("_first"),
         F.max_by(F.struct(*[F.col(c) for c in compare]), at).alias("_last"),
         F.max_by("_ls", F.when(F.col("_ls").isNotNull(), at)).alias("_slice_start"),
     )
-    sw = Window.partitionBy(*keys).orderBy(SLICE)
+    sw = _across_slices(keys)
     summary = summary.withColumn("_prev_last", F.lag("_last").over(sw))
     first_starts = F.col("_prev_last").isNull() | F.coalesce(
         starts_run({c: F.col("_prev_last")[c] for c in compare}, {c: F.col("_first")[c] for c in compare}),
@@ -138,14 +133,13 @@ def with_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_ex
     )
     before = sw.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        *keys,
-        SLICE,
+        CELL,
         "_first_start",
         F.col("_first")[start_value].alias("_first_value"),
         "_prev_last",
         F.last("_eff", ignorenulls=True).over(before).alias("_carry"),
     )
-    joined = null_safe_join(loc, carry, [*keys, SLICE], "left")
+    joined = loc.join(carry, CELL, "left")
     first = F.col("_rn") == 1
     return joined.withColumns(
         {
@@ -155,5 +149,5 @@ def with_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_ex
                 F.col("_run"), F.when(F.col("_first_start"), F.col("_first_value")), F.col("_carry")
             ),
         }
-    ).drop(SLICE, "_rn", "_ls", "_run", "_first_start", "_first_value", "_prev_last", "_carry",
+    ).drop(CELL, "_rn", "_ls", "_run", "_first_start", "_first_value", "_prev_last", "_carry",
            *[f"_p_{c}" for c in compare])

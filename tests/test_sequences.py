@@ -1,4 +1,4 @@
-"""Sliced neighbour and carry-forward helpers equal plain per-key windows."""
+"""Sliced neighbour and run helpers equal plain per-key windows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from canopy.operators.sequences import carry_forward, with_neighbour
+from canopy.operators.sequences import with_neighbour
 
 
 def _events(spark):
@@ -34,12 +34,19 @@ def test_previous_and_next_match_lag_and_lead(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_carry_forward_matches_last_non_null(spark):
+def test_rows_are_not_shuffled_between_window_and_join(spark):
     df = _events(spark)
-    w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
-    want = df.select("id", F.last("v", ignorenulls=True).over(w).alias("cv"))
-    got = carry_forward(df, ["k"], ["t", "id"], "v", "cv", F.to_date("t")).select("id", "cv")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    with_previous = with_neighbour(df, ["k"], ["t", "id"], ["v"], F.to_date("t"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = with_previous._jdf.queryExecution().sparkPlan().toString()
+        full = with_previous._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan
+    # Rows once; their slice summaries by cell, by key and by cell again.
+    assert full.count("Exchange hashpartitioning") == 4
 
 
 def test_runs_match_plain_window_islands(spark):
