@@ -4,12 +4,12 @@ Both start from the current state of each tree (its latest survey record,
 with the latest known condition from surveys and inspections), so a tree
 surveyed four times counts once.
 
-Carbon estimates use published, species-independent allometry, since the
-inventory's botanical names carry no wood properties:
+Carbon estimates use published allometry with the wood density of each
+tree's genus, the first word of its botanical name:
 
 * above-ground biomass (kg) = 0.0673 * (rho * D^2 * H)^0.976, with trunk
   diameter D in cm, height H in m and wood density rho in g/cm^3
-  (Chave et al. 2014, pantropical model), rho = 0.6 by default;
+  (Chave et al. 2014, pantropical model);
 * below-ground biomass = 0.26 * above-ground (a common root-to-shoot ratio);
 * carbon = 0.47 of dry biomass (IPCC default carbon fraction);
 * CO2 equivalent = carbon * 44 / 12.
@@ -17,7 +17,7 @@ inventory's botanical names carry no wood properties:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.geo import cell_x, cell_y, valid_point
@@ -28,7 +28,31 @@ from canopy.operators.spatial import clamped_mean
 # Allometry constants (see module docstring).
 BIOMASS_COEFFICIENT = 0.0673
 BIOMASS_EXPONENT = 0.976
-DEFAULT_WOOD_DENSITY = 0.6
+# Basic wood density in g/cm^3 by genus (IPCC good practice guidance, temperate
+# species), and a value near their mean for every other genus.
+WOOD_DENSITY = {
+    "Abies": 0.40,
+    "Acer": 0.52,
+    "Alnus": 0.45,
+    "Betula": 0.51,
+    "Carpinus": 0.63,
+    "Castanea": 0.48,
+    "Fagus": 0.58,
+    "Fraxinus": 0.57,
+    "Juglans": 0.53,
+    "Larix": 0.46,
+    "Picea": 0.40,
+    "Pinus": 0.42,
+    "Populus": 0.35,
+    "Prunus": 0.49,
+    "Pseudotsuga": 0.45,
+    "Quercus": 0.58,
+    "Salix": 0.45,
+    "Thuja": 0.31,
+    "Tilia": 0.43,
+    "Tsuga": 0.42,
+}
+DEFAULT_WOOD_DENSITY = 0.5
 ROOT_TO_SHOOT = 0.26
 CARBON_FRACTION = 0.47
 CO2_PER_CARBON = 44.0 / 12.0
@@ -81,20 +105,34 @@ def maintenance_priority(trees: DataFrame, zoom: int = 14, cell_px: int = 64) ->
     ).orderBy(F.desc("health_deficit"), F.desc("dead"), "cell_x", "cell_y")
 
 
-def carbon_estimates(trees: DataFrame, wood_density: float = DEFAULT_WOOD_DENSITY) -> DataFrame:
-    """Per tree with known trunk and height: biomass, stored carbon and CO2 equivalent (kg)."""
+def wood_density(species: str, default: float = DEFAULT_WOOD_DENSITY) -> Column:
+    """Wood density of a botanical name's genus, in any letter case."""
+    genus = F.initcap(F.regexp_extract(species, "[A-Za-z]+", 0))
+    known = F.create_map(*[F.lit(x) for pair in WOOD_DENSITY.items() for x in pair])
+    return F.coalesce(F.try_element_at(known, genus), F.lit(default))
+
+
+def carbon_estimates(trees: DataFrame, default_density: float = DEFAULT_WOOD_DENSITY) -> DataFrame:
+    """Per tree: wood density, biomass, stored carbon and CO2 equivalent (kg).
+
+    Every tree has a row. Without a positive trunk and height ``estimated`` is
+    false and the amounts are NULL.
+    """
     d = F.col("trunk").cast("double")
     h = F.col("height")
-    known = trees.where((d > 0) & (h > 0))
-    above = F.lit(BIOMASS_COEFFICIENT) * F.pow(F.lit(wood_density) * d * d * h, F.lit(BIOMASS_EXPONENT))
+    measured = F.coalesce((d > 0) & (h > 0), F.lit(False))
+    rho = wood_density("species_desc", default_density)
+    above = F.when(measured, F.lit(BIOMASS_COEFFICIENT) * F.pow(rho * d * d * h, F.lit(BIOMASS_EXPONENT)))
     total = above * F.lit(1.0 + ROOT_TO_SHOOT)
     carbon = total * F.lit(CARBON_FRACTION)
-    return known.select(
+    return trees.select(
         "tree_id",
         "species_desc",
         "town",
         F.col("trunk").alias("trunk_cm"),
         F.col("height").alias("height_m"),
+        rho.alias("wood_density"),
+        measured.alias("estimated"),
         above.alias("above_ground_biomass_kg"),
         total.alias("total_biomass_kg"),
         carbon.alias("carbon_kg"),

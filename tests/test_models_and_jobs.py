@@ -89,7 +89,7 @@ def test_incremental_upsert_equals_batch_and_is_idempotent(spark, small, scratch
     assert tree_plans.upsert_new_files(spark, raw, store, max_files=40) == 1
     version = _run_until_unchanged(spark, raw, store)
     assert tree_plans.upsert_new_files(spark, raw, store) == version
-    got = versioned.read_version(spark, store, version)
+    got = versioned.read(spark, store, versioned.latest(spark, store))
     want = trees.current_trees(cleaned(spark, small))
     assert same_rows(rows_of(got), rows_of(want))
 
@@ -109,9 +109,10 @@ def test_upsert_resumes_after_an_uncommitted_run(spark, small, scratch):
     tree_plans.upsert_new_files(spark, raw, store, max_files=100)
     # A run that wrote its table but stopped before its commit record.
     partial = trees.current_trees(cleaned(spark, small).limit(5))
-    partial.write.mode("overwrite").parquet(versioned.version_path(store, 2))
-    assert versioned.latest_version(spark, store) == 1
-    final = versioned.read_version(spark, store, _run_until_unchanged(spark, raw, store))
+    versioned.write_changes(store, versioned.latest(spark, store), partial)
+    assert versioned.latest(spark, store).version == 1
+    _run_until_unchanged(spark, raw, store)
+    final = versioned.read(spark, store, versioned.latest(spark, store))
     assert same_rows(rows_of(final), rows_of(trees.current_trees(cleaned(spark, small))))
 
 
@@ -119,3 +120,29 @@ def test_latest_condition_merge_equals_batch(spark, small):
     got = inspections.latest_condition_merge(spark, small, runs=3)
     want = inspections.latest_condition(spark, small)
     assert same_rows(rows_of(got), rows_of(want))
+
+
+def test_conditions_merge_in_any_order_of_surveys_and_inspections(spark, small, scratch):
+    c, feed = cleaned(spark, small), inspections.inspection_feed(spark, small)
+    want = rows_of(inspections.latest_condition(spark, small))
+    half = c.agg(F.expr("percentile_approx(loaded_at, 0.5)")).first()[0]
+    early = c.where(F.col("loaded_at") <= F.lit(half))
+    for name, steps in {"inspections first": [(c.limit(0), feed), (early, feed), (c, feed)],
+                        "surveys first": [(early, feed.limit(0)), (c, feed.limit(0)), (c, feed)]}.items():
+        store = os.path.join(scratch, name.replace(" ", "-"))
+        for surveys, arrived in steps:
+            version = inspections.merge_conditions(spark, surveys, arrived, store)
+        assert version == 3 == inspections.merge_conditions(spark, c, feed, store)
+        assert same_rows(rows_of(inspections.stored_conditions(spark, store)), want)
+
+
+def test_a_run_rewrites_only_the_buckets_of_its_trees(spark, small, scratch):
+    c, feed = cleaned(spark, small), inspections.inspection_feed(spark, small)
+    store = os.path.join(scratch, "store")
+    inspections.merge_conditions(spark, c, feed, store)
+    before = versioned.latest(spark, store)
+    one = feed.limit(1).withColumn("received_at", F.expr("received_at + INTERVAL 100 YEARS"))
+    inspections.merge_conditions(spark, c.limit(0), one, store)
+    after = versioned.latest(spark, store)
+    assert len([b for b in after.folders if after.folders[b] != before.folders.get(b)]) == 1
+    assert same_rows(rows_of(inspections.stored_conditions(spark, store)), rows_of(trees.latest_condition(c, feed)))
