@@ -3,7 +3,7 @@
 Jobs:
 
 * ``clean``     raw survey table -> processed inventory Parquet
-* ``clean-csv`` CSV export lines table -> processed inventory, malformed lines quarantined
+* ``clean-csv`` CSV export files, or a table of their lines -> processed inventory, malformed lines quarantined
 * ``analyse``   processed inventory -> four CSV reports, prints richness and Shannon index
 * ``charts``    processed inventory -> chart tables and the heat layer
 * ``dashboard`` first existing processed table -> headline metrics, facets, saved-selection views
@@ -29,7 +29,9 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--surveys", required=True, help="Parquet table of raw survey records")
     c.add_argument("--out", required=True, help="where to write the processed inventory")
     cc = sub.add_parser("clean-csv", help="parse and clean CSV export lines")
-    cc.add_argument("--lines", required=True, help="Parquet table of (file_name, line_no, line)")
+    source = cc.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", help="folder of CSV export files; headers may differ between files")
+    source.add_argument("--lines", help="Parquet table of (file_name, line_no, line)")
     cc.add_argument("--out", required=True)
     cc.add_argument("--quarantine", required=True)
     a = sub.add_parser("analyse", help="write the four summary reports")
@@ -54,11 +56,15 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"canopy-{args.job}").getOrCreate()
     from canopy.plans import ingest, jobs
     from canopy.plans import trees as tree_plans
+    from canopy.plans.common import shared_dir
+    from canopy.sources.survey_csv import read_export_lines
 
     if args.job == "clean":
         result = jobs.cleaning_job(spark, spark.read.parquet(args.surveys), args.out)
     elif args.job == "clean-csv":
-        result = ingest.csv_cleaning_job(spark, spark.read.parquet(args.lines), args.out, args.quarantine)
+        shared_dir(spark)  # reading files checkpoints their lines
+        lines = read_export_lines(spark, args.files) if args.files else spark.read.parquet(args.lines)
+        result = ingest.csv_cleaning_job(spark, lines, args.out, args.quarantine)
     elif args.job == "analyse":
         row = jobs.analysis_job(spark, args.processed, args.reports).first()
         result = row.asDict() if row is not None else {}

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -52,23 +54,23 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def publish_version(df: DataFrame, path: str, version: int) -> str:
     """Write ``df`` as version ``version`` of a published table, then record it.
 
-    The version's files are complete before its record is appended to the
-    ``_published`` log, so a reader of the latest recorded version never
-    sees a half-written table. Rewriting the same version is idempotent.
+    Each attempt writes a new folder, and its record in the ``_published`` log
+    is appended once its files are complete. Publishing a version again
+    therefore leaves the files that readers may be using as they are.
     """
-    from pyspark.sql import functions as F
-
-    target = f"{path.rstrip('/')}/v={version:012d}"
-    df.write.mode("overwrite").parquet(target)
-    df.sparkSession.range(1).select(F.lit(version).cast("bigint").alias("version")).write.mode("append").json(
-        f"{path.rstrip('/')}/_published"
+    root = path.rstrip("/")
+    folder = f"v={version:012d}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{root}/{folder}")
+    record = df.sparkSession.range(1).select(
+        F.lit(version).cast("bigint").alias("version"), F.current_timestamp().alias("at"), F.lit(folder).alias("folder")
     )
-    return target
+    record.write.mode("append").json(f"{root}/_published")
+    return f"{root}/{folder}"
 
 
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The latest fully written version of a table published with :func:`publish_version`."""
-    from pyspark.sql import functions as F
-
-    latest = spark.read.json(f"{path.rstrip('/')}/_published").agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{path.rstrip('/')}/v={int(latest):012d}")
+    """The latest complete version of a table published with :func:`publish_version`."""
+    root = path.rstrip("/")
+    log = spark.read.schema("version bigint, at timestamp, folder string").json(f"{root}/_published")
+    folder = log.agg(F.max_by("folder", F.struct("version", "at"))).first()[0]
+    return spark.read.parquet(f"{root}/{folder}")

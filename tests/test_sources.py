@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from canopy.operators import explore
 from canopy.plans import ingest
 from canopy.sources.reports import read_csv_report, write_csv_report
-from canopy.sources.tables import read_parquet, write_parquet
+from canopy.sources.survey_csv import read_export_lines
+from canopy.sources.tables import publish_version, read_latest_version, read_parquet, write_parquet
 
 
 def test_csv_report_round_trip(spark, scratch):
@@ -66,3 +67,42 @@ def test_command_line_clean_and_analyse(spark, small, scratch, capsys):
     out = capsys.readouterr().out
     assert "Shannon diversity index:" in out
     assert os.path.isdir(os.path.join(scratch, "reports", "species_distribution"))
+
+
+def test_command_line_cleans_csv_files_with_different_headers(spark, scratch):
+    from canopy.__main__ import main
+
+    # Made-up exports: another column order, upper case, and one record with a field too few.
+    files = {
+        "a.csv": "Tree ID,Species Desc,Common Name,Height\n1,Acer,Maple,7 metres\n2,Tilia,Lime\n",
+        "b.csv": "COMMON NAME,TREE ID,SPECIES DESC\r\nOak,3,Quercus\r\n",
+    }
+    os.makedirs(os.path.join(scratch, "in"))
+    for name, text in files.items():
+        with open(os.path.join(scratch, "in", name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    out, bad = os.path.join(scratch, "out"), os.path.join(scratch, "bad")
+    assert main(["clean-csv", "--files", os.path.join(scratch, "in"), "--out", out, "--quarantine", bad]) == 0
+    got = {(r.tree_id, r.species_desc, r.common_name, r.height) for r in spark.read.parquet(out).collect()}
+    assert got == {(1, "Acer", "Maple", 7.0), (3, "Quercus", "Oak", None)}
+    assert [(r.file_name, r.line_no) for r in spark.read.parquet(bad).collect()] == [("a.csv", 3)]
+
+
+def test_line_numbers_of_files_read_in_blocks(spark, scratch):
+    lines = [f"line {i}" + "x" * (i % 50) for i in range(1, 2001)]
+    with open(os.path.join(scratch, "long.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_export_lines(spark, scratch).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {(r.line_no, r.line) for r in got} == set(enumerate(lines, 1))
+
+
+def test_publishing_a_version_again_keeps_the_files_being_read(spark, scratch):
+    path = os.path.join(scratch, "report")
+    publish_version(spark.range(3), path, 7)
+    reader = read_latest_version(spark, path)
+    publish_version(spark.range(4), path, 7)
+    assert reader.count() == 3 and read_latest_version(spark, path).count() == 4
