@@ -20,7 +20,8 @@ Sets that share an index entry are compared exactly. In a large group first
 every member with one pivot, and where some stay unconnected, with the group's
 central set, judged by counts of shingles per hash bucket. Copies of one text
 are connected then. Pairs of members that still lie in different components are
-compared unless their counts rule a link out, so no link is lost.
+compared unless their counts rule a link out, so no link is lost. Larger groups are
+cut into blocks for this, and each two blocks meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -284,8 +285,8 @@ def with_pivots(groups: DataFrame, buckets: int) -> DataFrame:
     return groups.select("rows").mapInArrow(run, "bucket int, rows binary")
 
 
-def unsettled(groups: DataFrame, apart: np.ndarray) -> DataFrame:
-    """(number, set) of the members of groups of three or more in which a member isn't connected to the pivot."""
+def unsettled(groups: DataFrame, apart: np.ndarray, block_size: int) -> DataFrame:
+    """(number, set, block, blocks) of the members of groups of three or more in which a member isn't connected to the pivot."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -294,10 +295,13 @@ def unsettled(groups: DataFrame, apart: np.ndarray) -> DataFrame:
                 first = np.concatenate([[True], rows[1:, 0] != rows[:-1, 0]])
                 group = np.cumsum(first) - 1
                 open_ = np.bincount(group, inside(apart, rows[first, 1][group] ^ rows[:, 1] << 1) & ~first) > 0
-                use = (open_ & (np.bincount(group) > 2))[group]
-                yield pa.RecordBatch.from_pydict({"number": pa.array((rows[use, 0] << 24) + bucket), "set": pa.array(rows[use, 1])})
+                members = np.bincount(group)
+                use = (open_ & (members > 2))[group]
+                sets, blocks = rows[use, 1], (-(-members // block_size))[group][use]
+                block = (mix(sets.view(np.uint64)) % blocks.astype(np.uint64)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in ((rows[use, 0] << 24) + bucket, sets, block, blocks)], ["number", "set", "block", "blocks"])
 
-    return groups.mapInArrow(run, "number long, set long")
+    return groups.mapInArrow(run, "number long, set long, block long, blocks long")
 
 
 def comparing(percent: int, all_pairs: bool, buckets: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -314,26 +318,27 @@ def packed_pairs(pairs: np.ndarray, buckets: int) -> list[tuple[int, bytes]]:
 
 
 def compared(rows: pd.DataFrame, percent: int, all_pairs: bool) -> np.ndarray:
-    """Pairs of a group's members in different components whose sizes and bucket counts allow a link.
+    """Pairs of members of two blocks of a group, in different components, whose sizes and bucket counts allow a link.
 
-    Without ``all_pairs``, only those with the group's central member.
+    Without ``all_pairs``, only those with the blocks' central member.
     """
     found = [np.zeros((0, 2), np.int64)]
-    for _, group in rows.groupby("number"):
-        names, part, sizes = (group[c].to_numpy() for c in ("set", "component", "size"))
+    for (_, low, high), group in rows.groupby(["number", "low", "high"]):
+        names, part, sizes, block = (group[c].to_numpy() for c in ("set", "component", "size", "block"))
         if (part == part[0]).all():
             continue
         counts = np.frombuffer(b"".join(group.counts), np.uint8).reshape(-1, SKETCH).astype(np.int16)
         centre = np.abs(counts - np.median(counts, axis=0)).sum(axis=1)
         for i in range(len(names) - 1) if all_pairs else [np.lexsort((names, centre))[0]]:
             j = np.flatnonzero((part != part[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
-            j = j[j > i] if all_pairs else j
+            if all_pairs:  # members of one block meet where it is paired with itself
+                j = j[(j > i) & ((low == high) | (block[j] != block[i]))]
             j = j[np.abs(counts[j] - counts[i]).sum(axis=1) <= most_different(sizes[j], sizes[i], percent)]
             found.append(np.stack([np.minimum(names[j], names[i]), np.maximum(names[j], names[i])], axis=1))
     return distinct_rows(np.concatenate(found))
 
 
-def join_similar(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def join_similar(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text", block_size: int = 8192) -> DataFrame:
     """One row per document: id, ``n_shingles`` and ``component_id``.
 
     Documents are linked when the Jaccard similarity of their sets of five-word
@@ -341,7 +346,8 @@ def join_similar(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", tex
     smallest id reachable by links, the document's own included. Texts without
     words, and NULL, are linked with nothing. Rows without an id take part and
     get their component's smallest id. Repeated rows stay; other columns are
-    dropped; an empty table gives an empty result.
+    dropped; an empty table gives an empty result. ``block_size`` is about how many
+    members of a large group a task compares with as many others.
     """
     if percent < 80:
         raise ValueError("thresholds under 80 percent need other size bands")
@@ -369,10 +375,12 @@ def join_similar(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", tex
     part = lambda name: parts.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
     placed = pairs.join(part("a"), "a", "left").join(part("b"), "b", "left")
     apart = placed.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select(F.col("a").bitwiseXOR(F.shiftleft("b", 1)).alias("pair"))
-    members = saved(unsettled(groups, bits(apart, "pair")).join(sets.select("set", "size", "counts"), "set"), "open-groups")
+    members = saved(unsettled(groups, bits(apart, "pair"), block_size).join(sets.select("set", "size", "counts"), "set"), "open-groups")
     for all_pairs in (False, True):
         placed = members.join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-        dealt_out = placed.groupBy(F.pmod(F.xxhash64("number"), F.lit(buckets)).alias("deal"))
+        met_blocks = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+            "number", "set", "component", "size", "counts", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        dealt_out = met_blocks.groupBy(F.pmod(F.xxhash64("number", "low", "high"), F.lit(buckets)).alias("deal"))
         more = distinct_pairs(dealt_out.applyInPandas(comparing(percent, all_pairs, buckets), "bucket int, rows binary"))
         late = saved(similar(saved(more, "further-pairs"), sets, percent).where("linked").select("a", "b"), "further-links")
         if not late.isEmpty():

@@ -58,7 +58,8 @@ def _shingles(text: str) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_similar_documents_equal_brute_force(spark):
+@pytest.mark.parametrize("block_size", [8192, 2])
+def test_similar_documents_equal_brute_force(spark, block_size):
     draw, texts = random.Random(4), []
     for _ in range(60):
         base = [f"w{draw.randrange(300)}" for _ in range(int(np.exp(draw.uniform(1, 5.5))))]
@@ -74,7 +75,7 @@ def test_similar_documents_equal_brute_force(spark):
             if 100 * len(one & sets[j]) >= 80 * len(one | sets[j]) and smallest[i] != smallest[j]:
                 low, high = sorted((smallest[i], smallest[j]))
                 smallest = [low if s == high else s for s in smallest]
-    found = similarity_join.join_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = similarity_join.join_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), block_size=block_size).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), smallest[i]) for i, s in enumerate(sets)}
 
 
