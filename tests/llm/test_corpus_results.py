@@ -141,6 +141,19 @@ def test_personal_data_equals_plain_patterns():
     assert personal_data.luhn("4111111111111111") and not personal_data.luhn("4111111111111112")
 
 
+@pytest.mark.parametrize("confirmed", [0, 30])
+def test_frequent_numbers_in_looser_formats_are_redacted(spark, confirmed):
+    # Numbers made up for the test: most documents hold a phone number without a plus sign.
+    texts = [f"ask 0{17 + i % 60} 555-{1000 + 7 * i} for it" for i in range(300)] + [f"ask +1 (0{17 + i}) 555-{2000 + i} for it" for i in range(confirmed)]
+    texts += ["pay DE89 3704 0044 0532 0130 00 now", "pay DE89370400440532013000 now", "call 017/5557713", "+1 (017) 555-7713 4918187128635270"]
+    kept = ["on 2024-01-15 10:30", "on 15.01.2024 14:30", "build 10.0.19041.1234", "for $1,234,567,890", "pay DE88370400440532013000 now", "a 4918187128635270 b"]
+    docs = spark.createDataFrame(list(enumerate(texts + kept)), "doc_id long, text string")
+    cleaned = [r.text for r in personal_data.redact(docs, personal_data.train_detector(docs)).orderBy("doc_id").collect()]
+    assert set(cleaned[:300]) == {"ask [OTHER] for it"}
+    assert cleaned[300 + confirmed : -len(kept)] == ["pay [OTHER] now", "pay [OTHER] now", "call [OTHER]", "[OTHER] 4918187128635270"]
+    assert cleaned[-len(kept) :] == kept
+
+
 def test_mix_meets_its_targets_and_repeats_itself(spark):
     draw = random.Random(6)
     rows = [(i, "w " * draw.randint(0, 60), draw.choice("abcd")) for i in range(900)] + [(900 + i, "same size", "e") for i in range(600)] + [(2000, "few", None)]
