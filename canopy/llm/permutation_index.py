@@ -1,6 +1,6 @@
 """Approximate nearest neighbours from a permutation index.
 
-A vector is represented by the order in which it sees a set of pivots, nearest
+A vector is represented by the order in which it sees all pivots, nearest
 first. Each vector is posted in the inverted files of its nearest pivots; a
 query reads the files of its own nearest pivots, ranks what they hold by
 footrule distance between the two orders, and reranks the best by inner
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from canopy.llm.common import saved
 
-PIVOTS, PREFIX = 64, 24
-POSTED, PROBED = 8, 12
+PIVOTS = 64
+POSTED, PROBED = 8, 16
 BLOCK = 20_000
 """Vectors, and a quarter of it queries, that are compared at once."""
 
@@ -49,21 +49,19 @@ def footrule(places: np.ndarray, order: np.ndarray) -> np.ndarray:
     return total
 
 
-def nearest(queries: pd.DataFrame, listed: pd.DataFrame, k: int, share: float, least: int) -> pd.DataFrame:
+def nearest(queries: pd.DataFrame, listed: pd.DataFrame, k: int, share: float) -> pd.DataFrame:
     """The ``k`` best of one block for each query, from the share of it that is closest by footrule."""
     columns = ["query_id", "vec_id", "score"]
     if not len(queries) or not len(listed):
         return pd.DataFrame(columns=columns)
     ids, vectors = listed.id.to_numpy(), np.stack(listed.v)
-    orders = np.stack(listed.prefix).astype(np.int64)
-    places = np.full((PIVOTS, len(ids)), orders.shape[1], np.int8)
-    for rank in range(orders.shape[1]):
-        places[orders[:, rank], np.arange(len(ids))] = rank
-    keep, found = max(least, int(share * len(ids))), []
+    orders = np.stack(listed.seen).astype(np.int64)
+    places = np.ascontiguousarray(np.argsort(orders, axis=1).T.astype(np.int8))
+    keep, found = max(3 * k, int(share * len(ids))), []
     for first in range(0, len(queries), 256):
         part = queries.iloc[first : first + 256]
         rough = np.stack(part.v) @ vectors.T
-        for own, vector, order, scores in zip(part.id, part.v, part.prefix, rough, strict=True):
+        for own, vector, order, scores in zip(part.id, part.v, part.seen, rough, strict=True):
             scores[ids == own] = -np.inf
             if keep < len(ids):
                 far = footrule(places, order)
@@ -76,15 +74,14 @@ def nearest(queries: pd.DataFrame, listed: pd.DataFrame, k: int, share: float, l
     return pd.concat(found)[columns]
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding", share: float = 0.8,
-           least: int = 4000) -> DataFrame:
+def search(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding", share: float = 0.6) -> DataFrame:
     """The ``k`` nearest vectors found for each query, nearest first: query_id, rank, vec_id, score.
 
     Nearness is the inner product in double precision; ties go to the smaller
     id. A query never finds its own id. NULL ids, and vectors that are NULL,
     zero, not finite or not of the most frequent
-    number of components, take no part. From each block, ``share`` of the vectors
-    are reranked, ``least`` at least. Of equal vectors only the ``k + 1`` with the
+    number of components, take no part. From each block, the ``share`` of the vectors
+    that is closest by footrule is reranked, ``3 * k`` at least. Of equal vectors only the ``k + 1`` with the
     smallest ids are posted, since no other can be among the nearest ``k``.
     """
     spark = vectors.sparkSession
@@ -108,12 +105,12 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "v
                 if len(rows):
                     v = np.stack(rows.v)
                     own = level(v / np.linalg.norm(v, axis=1, keepdims=True) if unit else v, 1 if unit else longest)
-                    order = np.argsort(-(own @ pivots.T), axis=1, kind="stable")[:, :PREFIX].astype(np.int32)
-                    yield pd.DataFrame({"id": rows.id, "v": rows.v, "prefix": list(order), "files": list(order[:, :count])})
+                    order = np.argsort(-(own @ pivots.T), axis=1, kind="stable").astype(np.int32)
+                    yield pd.DataFrame({"id": rows.id, "v": rows.v, "seen": list(order), "files": list(order[:, :count])})
 
         return run
 
-    kinds = "id long, v array<double>, prefix array<int>, files array<int>"
+    kinds = "id long, v array<double>, seen array<int>, files array<int>"
     posted = saved(first_copies.mapInPandas(represent(POSTED, False), kinds), "postings")
     probing = saved(asked.mapInPandas(represent(PROBED, True), kinds), "probes")
 
@@ -125,13 +122,13 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "v
     def dealt(df: DataFrame, own: dict[int, int], other: dict[int, int], names: tuple[str, str]) -> DataFrame:
         """Each row once in every file it belongs to, and there once for each block of the other side."""
         table = lambda counts: F.array(*[F.lit(counts.get(p, 0)) for p in range(PIVOTS)])
-        spread = df.select("id", "v", "prefix", F.explode("files").alias("file")).withColumn(names[0], F.pmod(F.xxhash64("id"), F.get(table(own), F.col("file"))).cast("int"))
+        spread = df.select("id", "v", "seen", F.explode("files").alias("file")).withColumn(names[0], F.pmod(F.xxhash64("id"), F.get(table(own), F.col("file"))).cast("int"))
         return spread.where(F.get(table(other), F.col("file")) > 0).withColumn(names[1], F.explode(F.sequence(F.lit(0), F.get(table(other), F.col("file")) - 1)))
 
     keys = ["file", "list_block", "query_block"]
     found = (dealt(probing, asks, lists, ("query_block", "list_block")).groupBy(*keys)
              .cogroup(dealt(posted, lists, asks, ("list_block", "query_block")).groupBy(*keys))
-             .applyInPandas(lambda q, v: nearest(q, v, k, share, least), "query_id long, vec_id long, score double"))
+             .applyInPandas(lambda q, v: nearest(q, v, k, share), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return merged.select("query_id", F.col("rank").cast("int"), "vec_id", "score")

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from canopy.llm import permutation_index, personal_data, piece_encoding, quality_rules, secret_scan, similarity_join, source_mix, token_counts, token_files
@@ -101,6 +102,23 @@ def test_nearest_vectors_recall_ties_and_unusable_rows(spark):
     assert permutation_index.search(table.where("vec_id > 1999"), table, k=3).where("vec_id != 2004").count() == 0
 
 
+@pytest.mark.parametrize("rows", [2000, 50_000])
+def test_footrule_ranking_works_at_every_size_and_loses_few_neighbours(spark, rows):
+    data = np.random.default_rng(3).normal(size=(rows, 64))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(rows), "embedding": list(data)}))
+    asked = table.where(f"vec_id % {rows // 100} = 0")
+    scores = data[:: rows // 100] @ data.T
+    scores[np.arange(len(scores)), np.arange(0, rows, rows // 100)] = -np.inf
+    best = {i * (rows // 100): set(row[:20].tolist()) for i, row in enumerate(np.argsort(-scores, axis=1))}
+
+    def recall(**options) -> float:
+        return np.mean([r.vec_id in best[r.query_id] for r in permutation_index.search(table, asked, k=20, **options).collect()])
+
+    assert recall() >= 0.98
+    assert rows > 2000 or recall(share=0.05) < 0.98  # ranking is at work in short lists too
+
+
 def test_quality_measures_equal_brute_force(spark):
     texts = _texts(400, ["a b c d e ", "x ", "\n", "the|the ", "#", "é", "a b c d e f\n", "\t"], 20)
     for row in quality_rules.measure_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
