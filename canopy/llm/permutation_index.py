@@ -57,6 +57,7 @@ def nearest(queries: pd.DataFrame, listed: pd.DataFrame, k: int, share: float) -
     ids, vectors = listed.id.to_numpy(), np.stack(listed.v)
     orders = np.stack(listed.seen).astype(np.int64)
     places = np.ascontiguousarray(np.argsort(orders, axis=1).T.astype(np.int8))
+    rounding = 4 * vectors.shape[1] * np.finfo(float).eps * np.linalg.norm(vectors, axis=1).max()  # of rough scores, for a query of length 1
     keep, found = max(3 * k, int(share * len(ids))), []
     for first in range(0, len(queries), 256):
         part = queries.iloc[first : first + 256]
@@ -66,8 +67,8 @@ def nearest(queries: pd.DataFrame, listed: pd.DataFrame, k: int, share: float) -
             if keep < len(ids):
                 far = footrule(places, order)
                 scores[far > np.partition(far, keep)[keep]] = -np.inf
-            best = np.argpartition(-scores, min(3 * k, len(ids) - 1))[: 3 * k]
-            best = best[scores[best] > -np.inf]
+            border = max(0, len(ids) - k)
+            best = np.flatnonzero((scores > -np.inf) & (scores >= np.partition(scores, border)[border] - rounding * np.linalg.norm(vector)))
             exact = (vectors[best] * vector).sum(axis=1)  # the same for equal vectors, wherever they stand
             best = best[top := np.lexsort((ids[best], -exact))[:k]]
             found.append(pd.DataFrame({"query_id": own, "vec_id": ids[best], "score": exact[top]}))

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -119,6 +120,15 @@ def test_footrule_ranking_works_at_every_size_and_loses_few_neighbours(spark, ro
     assert rows > 2000 or recall(share=0.05) < 0.98  # ranking is at work in short lists too
 
 
+def test_ties_of_many_different_vectors_go_to_the_smallest_ids():
+    vectors = [[1.0, *map(float, f"{i:09b}")] for i in range(500)]
+    ids = np.random.default_rng(5).permutation(500)
+    seen = [np.arange(permutation_index.PIVOTS)]
+    listed = pd.DataFrame({"id": ids, "v": [np.array(v) for v in vectors], "seen": seen * 500})
+    query = pd.DataFrame({"id": [1000], "v": [np.array([1.0] + [0.0] * 9)], "seen": seen})
+    assert permutation_index.nearest(query, listed, 20, 1.0).vec_id.tolist() == list(range(20))
+
+
 def test_quality_measures_equal_brute_force(spark):
     texts = _texts(400, ["a b c d e ", "x ", "\n", "the|the ", "#", "é", "a b c d e f\n", "\t"], 20)
     for row in quality_rules.measure_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
