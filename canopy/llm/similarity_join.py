@@ -396,7 +396,17 @@ def join_similar(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", tex
 
 
 def keep_one(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without those that a document with a smaller id is linked to, directly or through others."""
-    copies = join_similar(docs, percent, doc_id, text).where(F.col("component_id") != F.col(doc_id)).select(F.col(doc_id).alias("__id")).distinct()
-    held = saved(copies, "copies")
-    return docs.join(held, F.col(doc_id) == F.col("__id"), "left_anti")
+    """``docs`` with exactly one row of each group of documents that are linked, directly or through others.
+
+    The row with the smallest id stays; rows without an id come last. Rows are
+    told apart by a key of their own, so of repeated rows one stays, and
+    different texts that share an id don't drop each other. Texts without words
+    are linked with nothing and all stay.
+    """
+    keyed = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
+    number = F.col(doc_id).cast("long")
+    order = keyed.select("__row", F.struct(number.isNull(), number, F.xxhash64(text), "__row").alias("order"))
+    found = saved(join_similar(keyed, percent, "__row", text).select("__row", "component_id"), "groups")
+    first = found.join(order, "__row").groupBy("component_id").agg(F.min("order").alias("order")).select("order.__row")
+    copies = saved(found.select("__row").join(first, "__row", "left_anti"), "copies")
+    return keyed.join(copies, "__row", "left_anti").drop("__row")

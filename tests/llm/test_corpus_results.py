@@ -81,6 +81,13 @@ def test_similar_documents_equal_brute_force(spark, block_size):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), smallest[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_stays_for_repeated_and_missing_ids(spark):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(12)) for w in "abcd")
+    rows = [(5, one), (5, one), (None, one), (None, two), (None, two), (9, three), (7, three), (9, four), (3, ""), (3, "")]
+    kept = similarity_join.keep_one(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(5, one), (None, two), (7, three), (9, four), (3, ""), (3, "")])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
