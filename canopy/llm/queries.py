@@ -14,8 +14,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import (permutation_index, personal_data, piece_encoding, quality_model, quality_rules, secret_scan, similarity_join, source_mix,
-                        token_counts, token_files)
+from canopy.llm import (lexical_search, permutation_index, personal_data, piece_encoding, quality_model, quality_rules, secret_scan, simhash,
+                        similarity_join, source_mix, token_counts, token_files)
 from canopy.plans.common import output_dir
 from canopy.sources.tables import read_table
 
@@ -104,3 +104,13 @@ def source_shares(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from every document."""
     mixed = source_mix.mix_sources(documents(spark, folder), SOURCE_WEIGHTS)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("passes")).alias("taken"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most four bits."""
+    return simhash.link_near_copies(documents(spark, folder))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to judge whether the corpus gives it away."""
+    return lexical_search.search(documents(spark, folder), read_table(spark, folder, "benchmark"), k=50)
