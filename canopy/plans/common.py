@@ -59,6 +59,13 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, which cuts its lineage."""
+    path = output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Decimal number with optional sign and surrounding white space.
 _DECIMAL = r"'^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$'"
 
