@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.operators import learning
-from canopy.plans.common import cleaned, output_dir
+from canopy.operators import forecast, learning
+from canopy.plans.common import cleaned, output_dir, saved
+from canopy.plans.inspections import inspection_feed
 from canopy.sources.tables import write_parquet
 
 log = logging.getLogger(__name__)
@@ -58,3 +59,25 @@ def height_imputation(spark: SparkSession, folder: str, out_path: str | None = N
     log.info("height model MAE %.4f, median baseline %.4f on %d rows",
              report["mae"] or 0.0, report["baseline_mae"] or 0.0, report["test_rows"])
     return predictions
+
+
+def decline_forecast(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast risk of decline for the cases of the last year, next to what their next inspection found.
+
+    Also saves the model, the test error next to that of always forecasting the mean, and the risk
+    of every tree whose latest inspection found it in fair or better condition.
+    """
+    out = out_dir or output_dir(spark, "decline-forecast")
+    feed = inspection_feed(spark, folder)
+    cases = saved(forecast.inspection_cases(feed, cleaned(spark, folder)), "inspection-cases")
+    train, test, latest = forecast.split_cases(cases, feed)
+    model = forecast.fit_decline_model(train)
+    if model is None:
+        return forecast.mean_risk(test, train)
+    model.write().overwrite().save(os.path.join(out, "model"))
+    scored = saved(forecast.decline_risk(model, test).select("inspection_id", "tree_id", "inspected_at", "declined", "risk"), "decline-risk")
+    errors = write_parquet(forecast.error_report(scored, train), os.path.join(out, "errors"))
+    write_parquet(forecast.decline_risk(model, latest).select("tree_id", "inspected_at", "condition", "risk"), os.path.join(out, "current_risk"))
+    report = spark.read.parquet(errors).first()
+    log.info("decline forecast error %s, mean forecast %s on %d cases", report["error"], report["baseline_error"], report["cases"])
+    return scored
