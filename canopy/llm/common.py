@@ -7,19 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canopy.plans.common import output_dir
-
 SPACES = " \t\n\x0b\f\r"
 """Characters between words."""
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the cluster's shared folder and read back, which cuts its lineage."""
-    path = output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fixed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """At most ``rows`` rows, the same ones however the table is split: the smallest hashes of ``key``.
 
