@@ -9,6 +9,7 @@ equal the sentencepiece library's.
 
 from __future__ import annotations
 
+import copy
 import functools
 import re
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ MARK = "▁"
 """Stands for a space in normalised texts and pieces."""
 
 CACHED_UNITS = 600_000
+"""Units remembered within a task."""
 SLICE_BYTES = 2_000_000
 
 
@@ -156,7 +158,8 @@ def encode_pieces(df: DataFrame, model: str, keep: tuple[str, ...] = ("doc_id",)
     """
 
     def start():
-        own = encoder(model)
+        own = copy.copy(encoder(model))
+        own.cache = {}  # ends with the task, so a waiting worker holds no memory for it
         first, last = np.array([own.library.bos_id()], "<u4"), np.array([own.library.eos_id()], "<u4")
 
         def work(texts: list[str]) -> Iterator[pa.Array]:
