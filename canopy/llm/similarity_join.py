@@ -37,9 +37,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.llm.batches import slices
-from canopy.llm.common import saved
-from canopy.llm.components import components
+from canopy.operators.components import components
 from canopy.llm.shingles import mix, shingle_sets, sums
+from canopy.plans.common import saved
 
 SLICE_BYTES = 2_000_000
 SMALLEST = 4
@@ -48,6 +48,8 @@ SMALL_BAND = 64
 NO_ID = -(1 << 63)
 SKETCH = 64
 FILTER_BITS = 1 << 23
+BUCKET_BYTES = 4_000_000
+"""About how much text has its index entries in one bucket; entries take less room than their text."""
 SEGMENT, BAND, SINGLE = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
 
@@ -204,12 +206,14 @@ def bits(df: DataFrame, column: str) -> np.ndarray:
         held = np.zeros(FILTER_BITS, bool)
         for batch in batches:
             held[places(batch.column(0).to_numpy())] = True
-        yield pa.RecordBatch.from_pydict({"held": pa.array([np.packbits(held).tobytes()], pa.binary())})
+        words = np.packbits(held).view(np.int64)
+        at = np.flatnonzero(words)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(words[at])], ["at", "word"])
 
-    held = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in df.select(column).coalesce(8).mapInArrow(run, "held binary").toLocalIterator():
-        held |= np.frombuffer(row.held, np.uint8)
-    return held
+    held = np.zeros(FILTER_BITS // 64, np.int64)
+    merged = df.select(column).mapInArrow(run, "at long, word long").groupBy("at").agg(F.bit_or("word").alias("word")).toPandas()
+    held[merged["at"].to_numpy(np.int64)] = merged["word"].to_numpy(np.int64)
+    return held.view(np.uint8)
 
 
 def places(values: np.ndarray) -> np.ndarray:
@@ -352,8 +356,9 @@ def join_similar(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", tex
     if percent < 80:
         raise ValueError("thresholds under 80 percent need other size bands")
     spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     met = saved(index_all(texts, percent, buckets).groupBy("bucket").applyInPandas(meet, "bucket int, rows binary"), "shared-entries")
     groups = met.where("bucket >= 0")
 
