@@ -1,23 +1,28 @@
 """Mix sources to target weights by fitting whole documents into each source's budget.
 
 Sizes are counted once. From then on only document counts by exact size are
-needed: each source takes full passes over its documents, then an equal share
-of every size, and a bounded-knapsack dynamic program over the sizes left fits
-the remaining budget. Documents of each size are taken in a seeded order.
+needed: each source takes an equal share of every size for most of its budget, and a
+bounded-knapsack dynamic program over what is left fits the rest. Where that can't be met
+exactly, less is shared out and more is left to the program, in a small source all
+of it. Documents of each size are taken in a seeded order.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.llm.common import saved, word_count
+from canopy.llm.common import word_count
+from canopy.plans.common import saved
 
 MOST_PASSES = 3
 BUCKETS = 256
+LARGEST_REST = 1 << 22
+"""Words of a source's budget that are fitted at most; the rest is shared out."""
 
 
 def targets(sizes: dict[str | None, int], weights: Sequence[float], most: float = MOST_PASSES) -> dict[str | None, float]:
@@ -40,34 +45,64 @@ def targets(sizes: dict[str | None, int], weights: Sequence[float], most: float
     return fixed
 
 
-def fit(counts: dict[int, int], budget: int) -> dict[int, int]:
-    """Documents to take of each size so that their sizes add up to the budget, or to just below it.
-
-    First an equal share of every size, rounded so that the sum stays close;
-    then a knapsack over the documents left, whose budget is under the largest
-    size. Reachable sums are bits of one integer for each batch of documents.
-    """
-    total = sum(size * n for size, n in counts.items())
-    taken, spent, passed = {}, 0, 0
-    for size in sorted((s for s in counts if s), reverse=True):
+def fit(counts: dict[int, int], budget: int, most: int = MOST_PASSES) -> dict[int, int]:
+    """How many documents to take of each size, repeats counted, so that their sizes add up to the budget or as near to it as possible."""
+    counts = {size: n for size, n in sorted(counts.items()) if size and n}
+    if not counts:
+        return {}
+    rest, best = min(budget, 2 * max(counts)), None
+    while True:
+        taken = share_out(counts, budget - rest, most)
+        missed = fill(counts, taken, budget, most)
+        if best is None or missed < best[0]:
+            best = missed, taken
+        if not missed or rest >= min(budget, LARGEST_REST):
+            return best[1]
+        rest = min(budget, 4 * rest, max(rest, LARGEST_REST))
+
+
+def share_out(counts: dict[int, int], budget: int, most: int) -> dict[int, int]:
+    """An equal share of every size, worth at most the budget; rounding is made up for by the sizes that follow."""
+    total, taken, spent, passed = sum(size * n for size, n in counts.items()), {}, 0, 0
+    for size in reversed(counts):
         passed += size * counts[size]
-        taken[size] = max(0, min(counts[size], (budget * passed // max(1, total) - spent) // size))
+        taken[size] = max(0, min(most * counts[size], (budget * passed // total - spent) // size))
         spent += taken[size] * size
-    left = budget - spent
-    full, reached, layers = (1 << left + 1) - 1, 1, []
-    for size in sorted(taken):
-        batch, free = 1, counts[size] - taken[size]
-        while free and size * batch <= left and not reached >> left & 1:
-            n = min(batch, free)
-            layers.append((size, n, reached))
-            reached |= reached << size * n & full
-            free, batch = free - n, batch * 2
-    at = reached.bit_length() - 1
+    return taken
+
+
+def fill(counts: dict[int, int], taken: dict[int, int], budget: int, most: int) -> int:
+    """Add documents to ``taken`` by a bounded knapsack over those left; returns by how much the budget is missed.
+
+    Reachable sums are bits of one integer for each batch of documents. Repeats beyond the even number of
+    passes are used only if the budget can't be met without them.
+    """
+    unit = math.gcd(*counts)
+    left = (budget - sum(size * n for size, n in taken.items())) / unit
+    goal = math.floor(left)
+    full, reached, layers = (1 << goal + max(counts) // unit + 1) - 1, 1, []
+    even = min(most, -(-budget // sum(size * n for size, n in counts.items())))
+    used = dict(taken)
+    for passes in (even, most):
+        for size, n in counts.items():
+            batch, free, width = 1, passes * n - used[size], size // unit
+            while free > 0 and width <= full.bit_length() and not reached >> round(left) & 1:
+                add = min(batch, free)
+                layers.append((size, add, reached))
+                reached |= reached << width * add & full
+                used[size], free, batch = used[size] + add, free - add, batch * 2
+                if width * add > full.bit_length():
+                    break
+    below = (reached & (1 << goal + 1) - 1).bit_length() - 1
+    above = reached >> goal + 1
+    over = goal + (above & -above).bit_length() if above else None
+    at = below if over is None or left - below <= over - left else over
+    missed = abs(left - at) * unit
     for size, n, before in reversed(layers):
         if not before >> at & 1:
             taken[size] += n
-            at -= size * n
-    return taken
+            at -= size // unit * n
+    return missed
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], doc_id: str = "doc_id", source: str = "source", text: str = "text",
@@ -86,11 +121,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], doc_id: str = "doc_id
     plan = docs.sparkSession.createDataFrame([(s, totals[s], wanted[s]) for s in totals], "source string, source_size long, target double")
 
     def choose(keys: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        goal, total = round(float(rows.target.iloc[0])), int(rows.source_size.iloc[0])
-        passes = min(goal // total, MOST_PASSES) if total else 0
-        taken = fit(dict(zip(rows["size"].tolist(), rows.n.tolist(), strict=True)), goal - passes * total) if passes < MOST_PASSES and total else {}
+        taken = fit(dict(zip(rows["size"].tolist(), rows.n.tolist(), strict=True)), round(float(rows.target.iloc[0])))
+        takes = rows["size"].map(taken).fillna(0).astype("int64")
         return pd.DataFrame({"source": rows.source, "size": rows["size"], "source_size": rows.source_size, "target": rows.target,
-                             "full": passes, "extra": [taken.get(s, 0) for s in rows["size"]]})
+                             "full": takes // rows.n, "extra": takes % rows.n})
 
     same_source = F.col("h.source").eqNullSafe(F.col("p.source"))
     by_size = sized.groupBy("source", "size").agg(F.count("*").alias("n")).alias("h").join(plan.alias("p"), same_source)
