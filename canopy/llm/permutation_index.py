@@ -19,8 +19,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from canopy.plans.common import saved
 
-from canopy.llm.common import saved
 
 PIVOTS = 64
 POSTED, PROBED = 8, 16
@@ -83,7 +83,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "v
     zero, not finite or not of the most frequent
     number of components, take no part. From each block, the ``share`` of the vectors
     that is closest by footrule is reranked, ``3 * k`` at least. Of equal vectors only the ``k + 1`` with the
-    smallest ids are posted, since no other can be among the nearest ``k``.
+    smallest ids are posted, since no other can be among the nearest ``k``. Repeated rows count once.
     """
     spark = vectors.sparkSession
     rows = usable(vectors, vec_id, vector)
@@ -98,7 +98,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "v
     longest = math.sqrt(longest) * (1 + 1e-12)
     pivots = level(np.array([r.v for r in rows.groupBy("v").agg(F.min("id").alias("id")).orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()]), longest)
     same = Window.partitionBy("v").orderBy("id")
-    first_copies = rows.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy")
+    copies = rows.withColumns({"copy": F.dense_rank().over(same), "again": F.lag("id").over(same) == F.col("id")})
+    first_copies = copies.where((F.col("copy") <= k + 1) & ~F.coalesce("again", F.lit(False))).select("id", "v")
 
     def represent(count: int, unit: bool):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
