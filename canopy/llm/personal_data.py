@@ -166,8 +166,19 @@ def features(text: str, start: int, end: int) -> list[float]:
             before[-1:].isalnum(), after.isalnum(), bool(HINTS.search(before)), before[-1:] in "$€£#"]
 
 
-def overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(a < end and start < b for a, b, _ in spans)
+class Covered:
+    """Characters of a text that spans cover."""
+
+    def __init__(self, text: str, spans: list[Span]):
+        self.marks = bytearray(len(text))
+        for start, end, _ in spans:
+            self.add(start, end)
+
+    def add(self, start: int, end: int) -> None:
+        self.marks[start:end] = b"\1" * (end - start)
+
+    def touches(self, start: int, end: int) -> bool:
+        return self.marks.find(1, start, end) >= 0
 
 
 @dataclass
@@ -179,25 +190,28 @@ class Detector:
 
     def more(self, text: str, known: list[Span]) -> list[Span]:
         """Further spans, the longest where they overlap, none touching a known one."""
-        free = [c for c in candidates(text) if not overlaps(*c, known)]
+        found = candidates(text)
+        covered = Covered(text, known if found else [])
+        free = [c for c in found if not covered.touches(*c)]
         if not free:
             return []
         rated = self.trees.probability(np.array([features(text, *c) for c in free], np.float64))
         chosen: list[Span] = []
         for p, (start, end) in sorted(zip(rated.tolist(), free, strict=True), key=lambda x: (x[1][0] - x[1][1], x[1])):
-            if p >= self.threshold and not overlaps(start, end, chosen):
+            if p >= self.threshold and not covered.touches(start, end):
                 chosen.append((start, end, "other"))
+                covered.add(start, end)
         return sorted(chosen)
 
 
 def examples(text: str) -> list[list[float]]:
     """Features of candidates and, last, whether they are personal data; each confirmed number also stands for looser forms and for numbers unlike it."""
     known, rows = known_formats(text), []
-    confirmed = {s[:2] for s in known if s[2] in ("phone", "card")}
+    confirmed, covered = {s[:2] for s in known if s[2] in ("phone", "card")}, Covered(text, known)
     for start, end in candidates(text):
         if (start, end) in confirmed or text[start].isalpha() and iban(text[start:end]):
             rows.append([*features(text, start, end), 1.0])
-        elif not overlaps(start, end, known) and refuted(text, start, end):
+        elif not covered.touches(start, end) and refuted(text, start, end):
             rows.append([*features(text, start, end), 0.0])
     for start, end in sorted(confirmed):
         before, after = text[max(0, start - 40) : start], text[end : end + 1]
