@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from canopy.llm.batches import map_texts, slices
 from canopy.llm.boosting import sigmoid
-from canopy.llm.common import saved
+from canopy.plans.common import saved
 
 SLOTS, WIDTH, NONZERO = 1 << 13, 32, 2
 SLICE_BYTES = 2_000_000
@@ -178,8 +178,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
 
     found = saved(map_texts(docs, [doc_id], text, "pooled binary", start, SLICE_BYTES), "pooled-vectors")
     known = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("__id"), F.col(label).cast("double").alias("__label"))
-    rows = (found.join(known, F.col(doc_id) == F.col("__id")).select("pooled", "__label", F.xxhash64("__id").alias("h"))
-            .orderBy("h", "pooled").limit(train_rows).toPandas())
+    labelled = found.join(known, F.col(doc_id) == F.col("__id")).select("pooled", "__label", F.xxhash64("__id").alias("h"))
+    # A histogram of the hashes tells up to where they are needed, so tasks don't each send that many rows.
+    part, reached, last = F.shiftright("h", 50), 0, None
+    for row in labelled.groupBy(part.alias("part")).count().orderBy("part").collect():  # at most 16,384
+        reached, last = reached + row["count"], row.part
+        if reached >= train_rows:
+            break
+    rows = labelled.where(part <= F.lit(last)).orderBy("h", "pooled").limit(train_rows).toPandas()
     width = 2 * WIDTH + 3
     matrix = lambda packed: np.frombuffer(b"".join(packed), np.float32).reshape(-1, width)
     network = train(matrix(rows.pooled), rows["__label"].to_numpy(np.float64))
