@@ -20,15 +20,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from canopy.llm.batches import slices
-from canopy.llm.common import saved
+from canopy.plans.common import output_dir, saved
 
 SLICE_BYTES = 8_000_000
 BLOCK_TERMS = 200_000
 """About how many query terms are searched at once; larger query sets are searched in blocks."""
 FIRST_SLICES = 16
-"""Slices searched first, to find scores that other slices must beat."""
+"""About how many slices are searched first, to find scores that other slices must beat."""
 
 TERM_BYTES = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
 """ASCII letters in lower case, digits and all bytes of other characters; anything else separates terms."""
@@ -150,6 +151,14 @@ def with_bounds(index: DataFrame, weights: np.ndarray, docs: int, all_terms: int
     return index.mapInArrow(run, "ids array<long>, terms array<long>, ends array<long>, places array<int>, impacts array<long>, largest array<long>, joint array<long>")
 
 
+def save_index(index: DataFrame, n_slices: int) -> DataFrame:
+    """The index written and read back; a few slices are in a folder of their own, ``first``, so they can be read without the others."""
+    path = output_dir(index.sparkSession, "lexical-index")
+    first = F.pmod(F.xxhash64("ids"), F.lit(max(1, n_slices // FIRST_SLICES))) == 0
+    index.withColumn("first", first).write.partitionBy("first").parquet(path)
+    return index.sparkSession.read.schema(StructType([*index.schema, StructField("first", BooleanType())])).parquet(path)
+
+
 def combined_bounds(own: list[int], partner: dict[int, tuple[int, int]], where: np.ndarray, largest: list[int], joint: np.ndarray) -> tuple[list[tuple[int, int, int]], list[int]]:
     """A query's terms in a slice, (largest impact, term, place in the index) in ascending order, and what a document can score with the first 1, 2, ... of them."""
     order = sorted((largest[at], t, at) for t in own if (at := where[t]) >= 0)
@@ -230,9 +239,9 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 50, doc_id: str = "doc_
         counted = saved(index_slices(texts, vocabulary), "term-counts")
         weights, n_docs, n_terms = term_weights(counted, len(vocabulary))
         pairs, partners = paired(block_queries, weights)
-        index = saved(with_bounds(counted, weights, n_docs, n_terms, pairs), "lexical-index")
+        index = save_index(with_bounds(counted, weights, n_docs, n_terms, pairs), counted.count())
         ranked = Window.partitionBy("query").orderBy(F.desc("score"), "doc")
-        first = search_slices(index.limit(FIRST_SLICES), block_queries, partners, len(vocabulary), k, {})
+        first = search_slices(index.where("first"), block_queries, partners, len(vocabulary), k, {})
         floors = {r.query: r.score for r in first.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") == k).collect()}
         hits = search_slices(index, block_queries, partners, len(vocabulary), k, floors)
         best = hits.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
