@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from canopy.llm import permutation_index, personal_data, piece_encoding, quality_rules, secret_scan, similarity_join, source_mix, token_counts, token_files
-from canopy.llm.components import components
+from canopy.operators.components import components
 
 BITS = ["a", "s", "the", "re", "'", "'s", " ", "  ", "\n", "\t", "1", "é", "!", "<|endoftext|>", "中", "😀", "　", "'r", " of", "<s>", "▁"]
 
@@ -107,6 +109,11 @@ def test_nearest_vectors_recall_ties_and_unusable_rows(spark):
         scores = np.where(ids == query, -np.inf, (data * data[ids == query][0]).sum(axis=1))
         hits.append(len({r.vec_id for r in found if r.query_id == query} & set(ids[np.lexsort((ids, -scores))[:10]].tolist())) / 10)
     assert np.mean(hits) >= 0.9
+    one, others = table.where("vec_id = 0"), table.where("vec_id between 1 and 599")
+    often = one.union(one.withColumn("vec_id", F.lit(5000))).union(others)
+    for _ in range(5):  # the same row 32 times
+        one = one.union(one)
+    assert [r.vec_id for r in permutation_index.search(often.union(one), one, k=10).orderBy("rank").collect()] == [r.vec_id for r in permutation_index.search(often, one, k=10).orderBy("rank").collect()]
     assert permutation_index.search(table.where("vec_id > 1999"), table, k=3).where("vec_id != 2004").count() == 0
 
 
@@ -164,6 +171,18 @@ def test_secret_spans_equal_brute_force_and_random_strings_are_found(spark):
     assert [s.value for s in found[500].random] == ["kJ8sLq2ZxW9vB3nM5tY7uR1e"] and not found[501].random
 
 
+def test_personal_data_takes_linear_time_in_long_texts():
+    detector = personal_data.Detector(type("Trees", (), {"probability": staticmethod(lambda x: np.ones(len(x)))})(), 0.5)
+    texts = ["12.3.4.5 and 017 555-7713 so " * n for n in (2_000, 20_000)]  # made-up numbers
+    took = []
+    for text in texts:
+        began = time.process_time()
+        known = personal_data.known_formats(text)
+        assert len(detector.more(text, known)) == len(known) == text.count("so")
+        took.append(time.process_time() - began)
+    assert took[1] < 25 * took[0]
+
+
 def test_personal_data_equals_plain_patterns():
     parts = ["a", "b.c", "@", "x-y", ".", "com", "%", " ", "-", "+", "1", "22", "255", "300", "4111111111111111", "555", "(", "é", "0007"]
     for text in _texts(5000, parts, 25):
@@ -189,6 +208,18 @@ def test_frequent_numbers_in_looser_formats_are_redacted(spark, confirmed):
     assert cleaned[-len(kept) :] == kept
 
 
+def test_knapsack_comes_as_close_to_a_budget_as_brute_force():
+    draw = random.Random(9)
+    for _ in range(1500):
+        counts = {draw.randint(1, 60): draw.randint(1, 3) for _ in range(draw.randint(1, 5))}
+        budget, sums = draw.randint(0, 3 * sum(s * n for s, n in counts.items())), {0}
+        for size, n in counts.items():
+            sums = {x + size * k for x in sums for k in range(3 * n + 1)}
+        taken = source_mix.fit(dict(counts), budget)
+        assert all(0 <= n <= 3 * counts[size] for size, n in taken.items())
+        assert abs(budget - sum(s * n for s, n in taken.items())) == min(abs(budget - x) for x in sums)
+
+
 def test_mix_meets_its_targets_and_repeats_itself(spark):
     draw = random.Random(6)
     rows = [(i, "w " * draw.randint(0, 60), draw.choice("abcd")) for i in range(900)] + [(900 + i, "same size", "e") for i in range(600)] + [(2000, "few", None)]
@@ -198,5 +229,13 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     for r in source_mix.mix_sources(docs, (5, 2, 1)).groupBy("source", "source_size", "target").agg({"passes": "max"}).collect():
         assert r.target <= 3 * r.source_size and r["max(passes)"] <= 3
     taken = source_mix.mix_sources(docs, (5, 2, 1)).selectExpr("source", "target", "size * passes taken").groupBy("source", "target").sum("taken").collect()
-    assert all(abs(r["sum(taken)"] - r.target) <= 60 for r in taken)
+    sizes = {}
+    for _, text, source in rows:
+        sizes.setdefault(source, []).append(len(text.split()))
+    for r in taken:  # as close as any choice of documents gets
+        sums = 1
+        for size in sizes[r.source] * 3:
+            sums |= sums << size
+        goal = round(r.target)
+        assert abs(r["sum(taken)"] - goal) == min(abs(goal - x) for x in range(max(0, goal - 99), goal + 99) if sums >> x & 1)
     assert source_mix.targets({"a": 10, "b": 100, None: 10}, (5, 2, 1)) == {"a": 30.0, "b": 60.0, None: 30.0}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from canopy.llm import personal_data, piece_encoding, quality_model, quality_rules, secret_scan, similarity_join, source_mix, token_counts, token_files
@@ -23,6 +25,19 @@ def _score(docs):
     return quality_model.score_quality(docs, docs.sparkSession.createDataFrame([(1, 0), (4, 1), (5, 1), (6, None), (None, 1)], "doc_id long, quality int"))
 
 
+def test_quality_scores_are_right_on_documents_they_were_not_learnt_from(spark):
+    # Made-up texts: good ones are sentences of one word list, bad ones mostly of another.
+    draw = random.Random(1)
+    good, bad = ([f"{p}{i}{''.join(draw.choices('aeioulnrst', k=5))}" for i in range(60)] for p in "gb")
+    word = lambda label: draw.choice(good if (draw.random() < 0.8) == label else bad)
+    rows = [(i, " ".join(word(i % 2 == 0) for _ in range(60)), int(i % 2 == 0)) for i in range(600)]
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string, quality int"), spark.createDataFrame([(i, q) for i, _, q in rows if i % 4 < 2], "doc_id long, quality int")
+    for most in (20_000, 150):
+        found = quality_model.score_quality(docs.drop("quality"), labels, train_rows=most).collect()
+        held_out = [(r.score >= 0.5) == (r.doc_id % 2 == 0) for r in found if r.doc_id % 4 >= 2]
+        assert sum(held_out) >= 0.95 * len(held_out) == 285
+
+
 def _secrets(docs):
     return secret_scan.find_secrets(docs, secret_scan.train_markov(secret_scan.labelled_strings(docs)))
 
