@@ -1,10 +1,11 @@
 """Approximate nearest neighbours from a permutation index.
 
 A vector is represented by the order in which it sees all pivots, nearest
-first. Each vector is posted in the inverted files of its nearest pivots; a
-query reads the files of its own nearest pivots, ranks what they hold by
-footrule distance between the two orders, and reranks the best by inner
-product. Long files are read in blocks, so no task holds a whole one.
+first. The table is cut into blocks, and each block posts its vectors in the
+inverted files of their nearest pivots. A query reads the files of its own
+nearest pivots, ranks what they list by footrule distance between the two
+orders, and takes inner products only with the closest. Their number grows with
+the square root of the table, so their share of it shrinks.
 
 Vectors of one length are found by largest inner product. Shorter ones get an
 extra coordinate that makes all lengths equal, which keeps that order.
@@ -13,19 +14,22 @@ extra coordinate that makes all lengths equal, which keeps that order.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from canopy.plans.common import saved
 
+from canopy.llm.common import fixed_sample
+from canopy.plans.common import saved
 
-PIVOTS = 64
-POSTED, PROBED = 8, 16
+PIVOTS = 256
+POSTED, PROBED = 24, 32
+"""Files that list a vector, and files that a query reads."""
+RERANKED = 6.0
+"""Vectors compared with a query by inner product, as a multiple of the square root of the table's rows."""
 BLOCK = 20_000
-"""Vectors, and a quarter of it queries, that are compared at once."""
+"""Vectors, and a quarter of it queries, that one task holds."""
 
 
 def usable(df: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -41,96 +45,75 @@ def level(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.hstack([x, np.sqrt(np.maximum(0, 1 - (x * x).sum(axis=1, keepdims=True)))])
 
 
-def footrule(places: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Distance of every listed vector from a query; ``places`` holds a row per pivot."""
-    total = np.zeros(places.shape[1], np.int16)
-    for rank, pivot in enumerate(order):
-        total += np.abs(places[pivot] - np.int8(rank))
-    return total
+def pivot_orders(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Numbers of all pivots for each vector, nearest first."""
+    return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable").astype(np.int16)
 
 
-def nearest(queries: pd.DataFrame, listed: pd.DataFrame, k: int, share: float) -> pd.DataFrame:
+def nearest(queries: pd.DataFrame, listed: pd.DataFrame, pivots: np.ndarray, longest: float, k: int, share: float) -> pd.DataFrame:
     """The ``k`` best of one block for each query, from the share of it that is closest by footrule."""
     columns = ["query_id", "vec_id", "score"]
     if not len(queries) or not len(listed):
         return pd.DataFrame(columns=columns)
     ids, vectors = listed.id.to_numpy(), np.stack(listed.v)
-    orders = np.stack(listed.seen).astype(np.int64)
-    places = np.ascontiguousarray(np.argsort(orders, axis=1).T.astype(np.int8))
-    rounding = 4 * vectors.shape[1] * np.finfo(float).eps * np.linalg.norm(vectors, axis=1).max()  # of rough scores, for a query of length 1
-    keep, found = max(3 * k, int(share * len(ids))), []
-    for first in range(0, len(queries), 256):
-        part = queries.iloc[first : first + 256]
-        rough = np.stack(part.v) @ vectors.T
-        for own, vector, order, scores in zip(part.id, part.v, part.seen, rough, strict=True):
-            scores[ids == own] = -np.inf
-            if keep < len(ids):
-                far = footrule(places, order)
-                scores[far > np.partition(far, keep)[keep]] = -np.inf
-            border = max(0, len(ids) - k)
-            best = np.flatnonzero((scores > -np.inf) & (scores >= np.partition(scores, border)[border] - rounding * np.linalg.norm(vector)))
-            exact = (vectors[best] * vector).sum(axis=1)  # the same for equal vectors, wherever they stand
-            best = best[top := np.lexsort((ids[best], -exact))[:k]]
-            found.append(pd.DataFrame({"query_id": own, "vec_id": ids[best], "score": exact[top]}))
+    orders = pivot_orders(level(vectors, longest), pivots)
+    places = np.argsort(orders, axis=1).astype(np.int16)
+    files = [np.flatnonzero(places[:, pivot] < POSTED) for pivot in range(len(pivots))]
+    asked = np.stack(queries.v)
+    seen = pivot_orders(level(asked / np.linalg.norm(asked, axis=1, keepdims=True), 1), pivots)
+    keep, repeated, found = max(3 * k, math.ceil(share * len(ids))), len(np.unique(ids)) < len(ids), []
+    for own, vector, order, place in zip(queries.id, asked, seen, np.argsort(seen, axis=1).astype(np.int16), strict=True):
+        read = np.zeros(len(ids), bool)
+        for pivot in order[:PROBED]:
+            read[files[pivot]] = True
+        read[ids == own] = False
+        near = np.flatnonzero(read)
+        if keep < len(near):
+            footrule = np.abs(places[near] - place).sum(axis=1, dtype=np.int32)
+            near = near[footrule <= np.partition(footrule, keep - 1)[keep - 1]]
+        scores = (vectors[near] * vector).sum(axis=1)  # the same for equal vectors, wherever they stand
+        best = np.lexsort((ids[near], -scores))
+        if repeated:
+            best = best[np.sort(np.unique(ids[near[best]], return_index=True)[1])]
+        best = best[:k]
+        found.append(pd.DataFrame({"query_id": own, "vec_id": ids[near[best]], "score": scores[best]}))
     return pd.concat(found)[columns]
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding", share: float = 0.6) -> DataFrame:
+def search(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding", reranked: float = RERANKED) -> DataFrame:
     """The ``k`` nearest vectors found for each query, nearest first: query_id, rank, vec_id, score.
 
     Nearness is the inner product in double precision; ties go to the smaller
     id. A query never finds its own id. NULL ids, and vectors that are NULL,
-    zero, not finite or not of the most frequent
-    number of components, take no part. From each block, the ``share`` of the vectors
-    that is closest by footrule is reranked, ``3 * k`` at least. Of equal vectors only the ``k + 1`` with the
-    smallest ids are posted, since no other can be among the nearest ``k``. Repeated rows count once.
+    zero, not finite or not of the most frequent number of components, take no
+    part. A query is compared with ``reranked`` times the square root of the
+    table's rows, ``3 * k`` in each block at least. Of equal vectors only the
+    ``k + 1`` with the smallest ids are posted, since no other can be among the
+    nearest ``k``. Repeated rows count once, and of several vectors with one id
+    the best for a query counts.
     """
     spark = vectors.sparkSession
     rows = usable(vectors, vec_id, vector)
     common = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    width = common.n if common else 0
-    rows = rows.where(F.size("v") == width)
-    asked = usable(queries, vec_id, vector).where(F.size("v") == width).dropDuplicates(["id"])
-    schema = "query_id long, rank int, vec_id long, score double"
-    longest = rows.select(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()[0]
-    if longest is None:
-        return spark.createDataFrame([], schema)
-    longest = math.sqrt(longest) * (1 + 1e-12)
-    pivots = level(np.array([r.v for r in rows.groupBy("v").agg(F.min("id").alias("id")).orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()]), longest)
+    if common is None:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    rows = rows.where(F.size("v") == common.n)
+    longest = math.sqrt(rows.select(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()[0]) * (1 + 1e-12)
     same = Window.partitionBy("v").orderBy("id")
     copies = rows.withColumns({"copy": F.dense_rank().over(same), "again": F.lag("id").over(same) == F.col("id")})
-    first_copies = copies.where((F.col("copy") <= k + 1) & ~F.coalesce("again", F.lit(False))).select("id", "v")
-
-    def represent(count: int, unit: bool):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for rows in batches:
-                if len(rows):
-                    v = np.stack(rows.v)
-                    own = level(v / np.linalg.norm(v, axis=1, keepdims=True) if unit else v, 1 if unit else longest)
-                    order = np.argsort(-(own @ pivots.T), axis=1, kind="stable").astype(np.int32)
-                    yield pd.DataFrame({"id": rows.id, "v": rows.v, "seen": list(order), "files": list(order[:, :count])})
-
-        return run
-
-    kinds = "id long, v array<double>, seen array<int>, files array<int>"
-    posted = saved(first_copies.mapInPandas(represent(POSTED, False), kinds), "postings")
-    probing = saved(asked.mapInPandas(represent(PROBED, True), kinds), "probes")
-
-    def blocks(df: DataFrame, size: int) -> dict[int, int]:  # a number for each pivot
-        return {r.file: -(-r["count"] // size) for r in df.select(F.explode("files").alias("file")).groupBy("file").count().collect()}
-
-    lists, asks = blocks(posted, BLOCK), blocks(probing, BLOCK // 4)
-
-    def dealt(df: DataFrame, own: dict[int, int], other: dict[int, int], names: tuple[str, str]) -> DataFrame:
-        """Each row once in every file it belongs to, and there once for each block of the other side."""
-        table = lambda counts: F.array(*[F.lit(counts.get(p, 0)) for p in range(PIVOTS)])
-        spread = df.select("id", "v", "seen", F.explode("files").alias("file")).withColumn(names[0], F.pmod(F.xxhash64("id"), F.get(table(own), F.col("file"))).cast("int"))
-        return spread.where(F.get(table(other), F.col("file")) > 0).withColumn(names[1], F.explode(F.sequence(F.lit(0), F.get(table(other), F.col("file")) - 1)))
-
-    keys = ["file", "list_block", "query_block"]
-    found = (dealt(probing, asks, lists, ("query_block", "list_block")).groupBy(*keys)
-             .cogroup(dealt(posted, lists, asks, ("list_block", "query_block")).groupBy(*keys))
-             .applyInPandas(lambda q, v: nearest(q, v, k, share), "query_id long, vec_id long, score double"))
+    posted = saved(copies.where((F.col("copy") <= k + 1) & ~F.coalesce("again", F.lit(False))).select("id", "v", "copy"), "postings")
+    asked = usable(queries, vec_id, vector).where(F.size("v") == common.n).dropDuplicates(["id"])
+    sample = fixed_sample(posted.where("copy = 1"), "id", PIVOTS).orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
+    pivots = level(np.array([r.v for r in sample]), longest)
+
+    count = posted.count()
+    blocks, query_blocks = -(-count // BLOCK), max(1, -(-4 * asked.count() // BLOCK))
+    block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    keys, share = ["list_block", "query_block"], reranked / math.sqrt(count)
+    found = (asked.select("id", "v", block(query_blocks).alias("query_block"), every(blocks).alias("list_block")).groupBy(*keys)
+             .cogroup(posted.select("id", "v", block(blocks).alias("list_block"), every(query_blocks).alias("query_block")).groupBy(*keys))
+             .applyInPandas(lambda q, v: nearest(q, v, pivots, longest, k, share), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return merged.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", "score")

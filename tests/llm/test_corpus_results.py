@@ -131,16 +131,19 @@ def test_footrule_ranking_works_at_every_size_and_loses_few_neighbours(spark, ro
         return np.mean([r.vec_id in best[r.query_id] for r in permutation_index.search(table, asked, k=20, **options).collect()])
 
     assert recall() >= 0.98
-    assert rows > 2000 or recall(share=0.05) < 0.98  # ranking is at work in short lists too
+    assert rows > 2000 or recall(reranked=1.5) < 0.98  # ranking is at work in short lists too
 
 
 def test_ties_of_many_different_vectors_go_to_the_smallest_ids():
     vectors = [[1.0, *map(float, f"{i:09b}")] for i in range(500)]
     ids = np.random.default_rng(5).permutation(500)
-    seen = [np.arange(permutation_index.PIVOTS)]
-    listed = pd.DataFrame({"id": ids, "v": [np.array(v) for v in vectors], "seen": seen * 500})
-    query = pd.DataFrame({"id": [1000], "v": [np.array([1.0] + [0.0] * 9)], "seen": seen})
-    assert permutation_index.nearest(query, listed, 20, 1.0).vec_id.tolist() == list(range(20))
+    listed = pd.DataFrame({"id": ids, "v": [np.array(v) for v in vectors]})
+    query = pd.DataFrame({"id": [1000], "v": [np.array([1.0] + [0.0] * 9)]})
+    pivots = permutation_index.level(np.array(vectors[::50]), 4.0)
+    assert permutation_index.nearest(query, listed, pivots, 4.0, 20, 1.0).vec_id.tolist() == list(range(20))
+    again = pd.concat([listed, listed.assign(v=[2 * v for v in listed.v])])  # two vectors for every id
+    found = permutation_index.nearest(query, again, pivots, 8.0, 20, 1.0)
+    assert found.vec_id.tolist() == list(range(20)) and set(found.score) == {2.0}
 
 
 def test_quality_measures_equal_brute_force(spark):
