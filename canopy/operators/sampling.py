@@ -11,17 +11,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 U = "_u"
 
 
+def content(df: DataFrame) -> list[Column]:
+    """What to hash of a row: its values, and which of them are NULL, since Spark's hash skips those."""
+    return [F.array(*[F.col(c).isNull() for c in df.columns]), *map(F.col, df.columns)]
+
+
 def with_draw(df: DataFrame, seed: int) -> DataFrame:
     """``df`` with a draw for each row; equal rows are combined before they are shuffled."""
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return numbered.select(*df.columns, F.xxhash64(F.lit(seed), *df.columns, "_copy").alias(U))
+    return numbered.select(*df.columns, F.xxhash64(F.lit(seed), *content(df), "_copy").alias(U))
 
 
 def smallest_per_group(df: DataFrame, keys: Sequence[str], n: int, order: str = U) -> DataFrame:
@@ -40,7 +45,7 @@ def bounded_sample(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     Only 64-bit digests of the rows are shuffled to count copies. The rows
     behind the ``n`` smallest draws are then fetched by their digests.
     """
-    marked = df.withColumn("_digest", F.xxhash64(*df.columns))
+    marked = df.withColumn("_digest", F.xxhash64(*content(df)))
     copies = marked.groupBy("_digest").agg(F.count(F.lit(1)).alias("_copies"))
     draws = copies.select("_digest", F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
     drawn = draws.orderBy(F.xxhash64(F.lit(seed), "_digest", "_copy"), "_digest").limit(n)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.operators import explore, spatial, summaries
-from canopy.operators.cleaning import clean_inventory
+from canopy.operators.cleaning import clean_inventory, preview
 from canopy.plans.common import FILTERS, output_dir, raw_surveys
 from canopy.sources.reports import write_csv_report
 from canopy.sources.tables import first_available, read_table, write_parquet
@@ -38,11 +38,18 @@ FILTERED_VIEWS = (
 )
 
 
+def show_first(title: str, table: DataFrame) -> None:
+    """Print a title and the first rows of a table."""
+    print(title)
+    preview(table).show(truncate=False)
+
+
 def cleaning_job(spark: SparkSession, raw: DataFrame, out_path: str) -> dict:
     """Raw survey records -> processed inventory Parquet at ``out_path`` (replaced).
 
-    Reports the processed schema and the raw row count; the count is
-    observed while the table is written, so the input is read once.
+    Reports the processed schema and the raw row count, and prints the first
+    processed rows. The count is observed while the table is written, so the
+    input is read once.
     """
     obs = Observation("raw_rows")
     processed = clean_inventory(raw.observe(obs, F.count(F.lit(1)).alias("n")))
@@ -50,11 +57,12 @@ def cleaning_job(spark: SparkSession, raw: DataFrame, out_path: str) -> dict:
     raw_rows = obs.get["n"]
     log.info("processed schema: %s", processed.schema.simpleString())
     log.info("raw rows: %d", raw_rows)
+    show_first("Processed inventory", spark.read.parquet(out_path))
     return {"schema": processed.schema.simpleString(), "raw_rows": raw_rows, "output": out_path}
 
 
 def analysis_job(spark: SparkSession, processed_path: str, report_dir: str) -> DataFrame:
-    """Four summary reports as CSV, plus total, richness and Shannon index."""
+    """Four summary reports as CSV, their first rows printed, plus total, richness and Shannon index."""
     c = spark.read.parquet(processed_path)
     reports = {
         "species_distribution": summaries.species_distribution(c),
@@ -63,7 +71,10 @@ def analysis_job(spark: SparkSession, processed_path: str, report_dir: str) -> D
         "age_distribution": summaries.age_distribution(c),
     }
     for name, df in reports.items():
-        write_csv_report(df, os.path.join(report_dir, name))
+        report = df.persist()  # one row for each group, computed once for the file and the screen
+        write_csv_report(report, os.path.join(report_dir, name))
+        show_first(name.replace("_", " ").capitalize(), report)
+        report.unpersist()
     totals = summaries.inventory_totals(c)
     row = totals.first()
     if row is not None and row["shannon_index"] is not None:

@@ -93,3 +93,9 @@ def test_filtered_map_sample_within_each_selection(spark, small):
         sel = f[r.filter_id]
         assert not sel.species or r.species_desc in sel.species
         assert not sel.conditions or r.condition in sel.conditions
+
+
+def test_rows_that_differ_in_which_value_is_missing_are_no_copies(spark):
+    df = spark.createDataFrame([(5, None), (None, 5)], "height int, spread int")
+    assert {tuple(r) for r in sampling.bounded_sample(df, 2).collect()} == {(5, None), (None, 5)}
+    assert sampling.with_draw(df, 1).select(sampling.U).distinct().count() == 2
