@@ -26,6 +26,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running results of ``combine`` over an array: its first value, the first two combined, and so on.
+
+    Each step combines values twice as far apart as the one before, so an array
+    of n values takes about log n passes. Where nothing comes before a value,
+    ``combine`` gets NULL as its second argument.
+    """
+
+    def passes(x: Column) -> Column:
+        last = F.ceil(F.log2(F.greatest(F.size(x), F.lit(2)).cast("double"))).cast("int") - 1
+        distances = F.transform(F.sequence(F.lit(0), last), lambda k: F.pow(F.lit(2.0), k).cast("int"))
+        return F.aggregate(distances, x, lambda done, far: F.transform(done, lambda v, i: combine(v, F.get(done, i - far))))
+
+    return let(values, passes)
+
+
 def words(text: Column) -> Column:
     """Words of a text as an array: runs of anything but ASCII white space. NULL has none."""
     bare = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))

@@ -99,9 +99,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "v
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("v") == common.n)
     longest = math.sqrt(rows.select(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()[0]) * (1 + 1e-12)
-    same = Window.partitionBy("v").orderBy("id")
-    copies = rows.withColumns({"copy": F.dense_rank().over(same), "again": F.lag("id").over(same) == F.col("id")})
-    posted = saved(copies.where((F.col("copy") <= k + 1) & ~F.coalesce("again", F.lit(False))).select("id", "v", "copy"), "postings")
+    copy = F.row_number().over(Window.partitionBy("v").orderBy("id"))  # Spark limits each task's copies before the shuffle
+    posted = saved(rows.dropDuplicates(["id", "v"]).withColumn("copy", copy).where(F.col("copy") <= k + 1), "postings")
     asked = usable(queries, vec_id, vector).where(F.size("v") == common.n).dropDuplicates(["id"])
     sample = fixed_sample(posted.where("copy = 1"), "id", PIVOTS).orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
     pivots = level(np.array([r.v for r in sample]), longest)

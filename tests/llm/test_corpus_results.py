@@ -174,6 +174,27 @@ def test_secret_spans_equal_brute_force_and_random_strings_are_found(spark):
     assert [s.value for s in found[500].random] == ["kJ8sLq2ZxW9vB3nM5tY7uR1e"] and not found[501].random
 
 
+def test_short_random_strings_are_judged_and_ordinary_ones_left(spark):
+    # Made-up words and made-up random strings, some of them short or without a digit.
+    draw = random.Random(8)
+    syllables = ["ing", "ther", "and", "tion", "land", "mar", "ket", "ver", "sal", "con", "form", "per"]
+    word = lambda n: "".join(draw.choice(syllables) for _ in range(n))
+    docs = [(i, " ".join(word(draw.randint(2, 5)) for _ in range(40))) for i in range(200)]
+    model = secret_scan.train_markov(secret_scan.labelled_strings(spark.createDataFrame(docs, "doc_id long, text string")))
+    hidden = ["xq7Kz0vJ2wPb", "qzxvkjwqpzxhgqkv", "Zx9Qk2Vw7Jp4Hg8Xq1"]
+    texts = [f"see {h} here" for h in hidden] + [f"see {word(5)} {word(6).upper()} here" for _ in range(200)]
+    found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).where("size(random) > 0").collect()
+    assert {r.doc_id: r.random[0].value for r in found} == dict(enumerate(hidden))
+
+
+def test_long_texts_full_of_secrets(spark):
+    # Made-up credentials, each followed by a random string that touches no other span.
+    one, model = "password=abcdefgh12345 kJ8sLq2ZxW9vB3nM5tY7 ", secret_scan.MarkovModel([1.0] * secret_scan.SYMBOLS**2, [0.5] * len(secret_scan.LENGTHS))
+    row = secret_scan.find_secrets(spark.createDataFrame([(1, one * 50_000)], "doc_id long, text string"), model).first()
+    assert [s.start for s in row.base] == list(range(0, 50_000 * len(one), len(one)))
+    assert [s.start for s in row.random] == list(range(23, 50_000 * len(one), len(one)))
+
+
 def test_personal_data_takes_linear_time_in_long_texts():
     detector = personal_data.Detector(type("Trees", (), {"probability": staticmethod(lambda x: np.ones(len(x)))})(), 0.5)
     texts = ["12.3.4.5 and 017 555-7713 so " * n for n in (2_000, 20_000)]  # made-up numbers
