@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +76,8 @@ def decline_forecast(spark: SparkSession, folder: str, out_dir: str | None = Non
     if model is None:
         return forecast.mean_risk(test, train)
     model.write().overwrite().save(os.path.join(out, "model"))
+    # A fitted model's training summary holds the session, which can't be sent to tasks once a write was observed. The saved model has none.
+    model = PipelineModel.load(os.path.join(out, "model"))
     scored = saved(forecast.decline_risk(model, test).select("inspection_id", "tree_id", "inspected_at", "declined", "risk"), "decline-risk")
     errors = write_parquet(forecast.error_report(scored, train), os.path.join(out, "errors"))
     write_parquet(forecast.decline_risk(model, latest).select("tree_id", "inspected_at", "condition", "risk"), os.path.join(out, "current_risk"))

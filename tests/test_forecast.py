@@ -7,6 +7,8 @@ from collections import defaultdict
 from datetime import timedelta
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from canopy.operators import forecast
 from canopy.plans import models
@@ -58,6 +60,14 @@ def test_forecast_beats_the_mean_and_saves_its_results(spark, data_root, scratch
     PipelineModel.load(f"{scratch}/model")
 
 
+def test_forecast_runs_in_a_session_that_observed_rows(spark, small, scratch):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    risks = models.decline_forecast(spark, small, scratch).collect()
+    assert os.path.isdir(f"{scratch}/model") and all(0 <= r.risk <= 1 for r in risks)
+
+
 def test_without_outcomes_to_learn_from(spark, small, scratch):
     feed, c = distinct_inspections(spark, small), cleaned(spark, small)
     train, test, _ = forecast.split_cases(forecast.inspection_cases(feed.where("false"), c), feed.where("false"))
