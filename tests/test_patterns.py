@@ -79,6 +79,19 @@ def test_nearest_trees_of_isolated_and_crowded_points(spark):
     assert [r.nearest_m for r in only] == [None]
 
 
+def test_nearest_trees_in_a_dense_place_compare_few_pairs(spark):
+    # A square of 150 x 150 trees 0.2 metres apart, and one tree 20 metres away.
+    step = 0.2 * METRE
+    places = spark.range(150 * 150).select((52 + F.col("id") % 150 * step).alias("lat"), (1 + F.floor(F.col("id") / 150) * step).alias("long"), F.lit(1).alias("trees"))
+    places = places.union(spark.createDataFrame([(52 - 20 * METRE, 1.0, 1)], places.schema))
+    side = neighbours.uncrowded_side(places, 100.0)
+    cubes = places.groupBy(neighbours.cube(neighbours.position_m(), side)).count().agg(F.sum(F.col("count") ** 2) / F.sum("count")).first()[0]
+    assert cubes <= 16
+    found = neighbours.nearest_distances(places).agg(F.count("*"), F.min("nearest_m"), F.max("nearest_m"), F.count_if(F.col("nearest_m") < 0.2001)).first()
+    apart = _metres((52.0, 1.0), (52.0, 1.0 + step))
+    assert found[0] == 22501 and found[1] == pytest.approx(apart, rel=1e-3) and found[2] == pytest.approx(20, rel=1e-6) and found[3] == 22500
+
+
 def test_survival_with_tied_deaths_and_trees_dead_from_the_start(spark):
     day = lambda n: dt.datetime(2020, 1, 1) + dt.timedelta(days=n)
     # (tree, day, condition): deaths after 100, 100 and 365 days; followed to 700, 400 and 800 days; one dead at first; one never known.
