@@ -11,12 +11,15 @@ written as NULL. Each selection becomes at most |species| x |conditions|
 patterns (NULL for an empty list), and a null-safe equi-join of patterns to
 the rolled-up aggregate gives every selection's totals. A selection's
 patterns are disjoint, so summing over them is exact. The join sides are
-aggregates and pattern lists, never the row-level table.
+aggregates and pattern lists, never the row-level table. Selections that list
+the same species and conditions are worked out once: one without species has
+a row for every species, so many of them would make rows by the product of both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,6 +84,21 @@ def selection_patterns(filters: DataFrame) -> DataFrame:
     ).select("filter_id", PAT_S, F.explode(_pattern_values("conditions")).alias(PAT_C))
 
 
+def once_per_selection(view: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Work ``view`` (c, filters, ...) out once for saved selections that list the same entries, then give each its rows."""
+
+    @wraps(view)
+    def shared(c: DataFrame, filters: DataFrame, *args, **options) -> DataFrame:
+        lists = [F.array_sort(F.array_distinct(x)).alias(x) for x in ("species", "conditions")]
+        asked = filters.select("filter_id", *lists).withColumn("_asked", F.to_json(F.struct("species", "conditions")))
+        first = asked.groupBy("_asked").agg(F.min_by(F.struct("filter_id", "species", "conditions"), "filter_id").alias("_f"))
+        rows = view(c, first.select("_f.*"), *args, **options)
+        members = asked.select("filter_id", "_asked").join(first.select("_asked", F.col("_f.filter_id").alias("_first")), "_asked")
+        return rows.withColumnRenamed("filter_id", "_first").join(members, "_first").select(*rows.columns)
+
+    return shared
+
+
 def _levels() -> Column:
     none = F.lit(None).cast("string")
     return F.array(
@@ -150,6 +168,7 @@ def _top_per_selection(totals: DataFrame, key: str, measure: str, k: int, descen
     return totals.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 
 
+@once_per_selection
 def filtered_top_species(c: DataFrame, filters: DataFrame, k: int = 10) -> DataFrame:
     totals = _selection_totals(c, filters, [SPECIES], {"count": F.lit(1)})
     return _top_per_selection(totals, SPECIES, "count", k).select(

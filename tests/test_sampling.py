@@ -99,3 +99,20 @@ def test_rows_that_differ_in_which_value_is_missing_are_no_copies(spark):
     df = spark.createDataFrame([(5, None), (None, 5)], "height int, spread int")
     assert {tuple(r) for r in sampling.bounded_sample(df, 2).collect()} == {(5, None), (None, 5)}
     assert sampling.with_draw(df, 1).select(sampling.U).distinct().count() == 2
+
+
+def test_equal_selections_are_worked_out_once(spark):
+    rows = [("Acer", "Good"), ("Acer", "Poor"), ("Tilia", "Good"), ("Tilia", "Good"), ("Ulmus", "Dead")]
+    c = spark.createDataFrame(rows, "species_desc string, condition string")
+    lists = [([], ["Good", "Poor"]), ([], ["Poor", "Good", "Good"]), ([], []), (["Ulmus"], []), ([None], []), ([], ["Poor", "Good"])]
+    filters = spark.createDataFrame([(i, *x) for i, x in enumerate(lists)], "filter_id long, species array<string>, conditions array<string>")
+    asked = []
+
+    @explore.once_per_selection
+    def top(c, filters):
+        asked.append(filters.count())
+        return explore.filtered_top_species(c, filters, 1)
+
+    found = {r.filter_id: (r.species_desc, r["count"]) for r in top(c, filters).collect()}
+    assert asked == [4]
+    assert found == {0: ("Acer", 2), 1: ("Acer", 2), 2: ("Acer", 2), 3: ("Ulmus", 1), 5: ("Acer", 2)}
