@@ -176,6 +176,7 @@ def filtered_top_species(c: DataFrame, filters: DataFrame, k: int = 10) -> DataF
     )
 
 
+@once_per_selection
 def filtered_condition_shares(c: DataFrame, filters: DataFrame) -> DataFrame:
     from canopy.functions.stats import ratio_half_up
 
@@ -189,11 +190,13 @@ def filtered_condition_shares(c: DataFrame, filters: DataFrame) -> DataFrame:
     )
 
 
+@once_per_selection
 def filtered_age_counts(c: DataFrame, filters: DataFrame) -> DataFrame:
     totals = _selection_totals(c, filters, ["age_category"], {"count": F.lit(1)})
     return totals.select("filter_id", "age_category", F.col("count").cast("bigint").alias("count"))
 
 
+@once_per_selection
 def filtered_top_named_towns(c: DataFrame, filters: DataFrame, k: int = 10) -> DataFrame:
     totals = _selection_totals(
         c, filters, ["town"], {"n": F.lit(1), "score": F.col("health_index")}, where=F.col("town").isNotNull()
@@ -201,6 +204,7 @@ def filtered_top_named_towns(c: DataFrame, filters: DataFrame, k: int = 10) -> D
     return _top_per_selection(totals, "town", "avg_health_index", k).select("filter_id", "town", "avg_health_index")
 
 
+@once_per_selection
 def filtered_marker_clusters(c: DataFrame, filters: DataFrame, zoom: int = 11, cell_px: int = 64) -> DataFrame:
     from canopy.functions.geo import cell_x, cell_y, valid_point
     from canopy.functions.stats import exact
@@ -230,6 +234,7 @@ def filtered_marker_clusters(c: DataFrame, filters: DataFrame, zoom: int = 11, c
 MAP_COLUMNS = ("tree_id", "lat", "long", SPECIES, CONDITION)
 
 
+@once_per_selection
 def filtered_map_sample(c: DataFrame, filters: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """Per saved selection, a uniform sample of at most ``n`` selected rows.
 
