@@ -8,14 +8,17 @@ which keeps every survey of a tree on the same side of the split.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.geo import valid_point
@@ -34,70 +37,127 @@ def is_holdout(col: str = "tree_id") -> Column:
 # --- k-means zones --------------------------------------------------------
 
 
-def _nearest(centres: Sequence[tuple[float, float]]) -> Column:
-    """Index of the nearest centre (squared distance), as a constant-array expression."""
-    cands = F.array(
-        *[
-            F.struct(
-                ((F.col("lat") - F.lit(a)) ** 2 + (F.col("long") - F.lit(b)) ** 2).alias("d"),
-                F.lit(i).alias("i"),
-            )
-            for i, (a, b) in enumerate(centres)
-        ]
-    )
-    return F.array_min(cands)["i"]
+ZONE_SUMS = "zone int, lat double, long double, members bigint"
+CELLS_PER_SPREAD = 256
+"""Summary cells across the middle half of the points, in each direction."""
 
 
-def location_zones(c: DataFrame, k: int = 50, seed: int = 7, max_rounds: int = 1000) -> DataFrame:
-    """K-means zones of valid tree positions: centre and member count per zone.
+def _zone_sums(centres: np.ndarray, reach: float | None = None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """For ``mapInPandas``: per task and zone, the members and their summed offsets from the zone's centre.
 
-    MLlib's k-means (k-means|| initialisation, Lloyd iterations to a fixed
-    point) finds the centres. Exact Lloyd rounds then recompute each centre
-    as its members' mean and reassign until no centre moves, so every point
-    is nearest to its own zone's centre and each centre is its members'
-    mean. If centres still move after ``max_rounds``, an error is raised. Only the k centres travel to the driver; the points are persisted
-    while the rounds run, and the k result rows are checkpointed to the
-    session's checkpoint folder before the points are released.
+    With ``reach``, points that could change their zone while no centre is further than that from
+    where it is now are left out of the sums and returned as they are, with no zone.
+    """
+    def add_up(batches):
+        sums = np.zeros((3, len(centres)))
+        for batch in batches:
+            points = batch[["lat", "long"]].to_numpy()
+            away = (points[:, :1] - centres[:, 0]) ** 2 + (points[:, 1:] - centres[:, 1]) ** 2
+            zone = away.argmin(axis=1)
+            if reach is not None:
+                rows = np.arange(len(points))
+                nearest = np.sqrt(away[rows, zone])
+                away[rows, zone] = np.inf
+                unsure = np.sqrt(away.min(axis=1)) - nearest <= 2 * reach + 1e-9
+                yield pd.DataFrame({"zone": -1, "lat": points[unsure, 0], "long": points[unsure, 1], "members": 1})
+                points, zone = points[~unsure], zone[~unsure]
+            offsets = points - centres[zone]
+            sums += [np.bincount(zone, w, len(centres)) for w in (offsets[:, 0], offsets[:, 1], np.ones(len(zone)))]
+        yield pd.DataFrame({"zone": np.arange(len(centres)), "lat": sums[0], "long": sums[1], "members": sums[2].astype("int64")})
+
+    return add_up
+
+
+def _collected(sums: DataFrame, k: int) -> np.ndarray:
+    """Per zone: summed offsets and members, k rows."""
+    total = np.zeros((k, 3))
+    for r in sums.where("zone >= 0").groupBy("zone").agg(F.sum("lat"), F.sum("long"), F.sum("members")).collect():
+        total[r[0]] = r[1:]
+    return total
+
+
+def _point_cells(pts: DataFrame, least: int) -> DataFrame:
+    """All points summed up by small cells: mean position and ``members``. At least ``least`` cells, if there are so many distinct points.
+
+    The cells' size follows the middle half of the points, so stray coordinates don't make them coarse.
     """
-    from pyspark import StorageLevel
+    quarters = pts.agg(*[F.percentile_approx(x, [0.25, 0.75], 1000) for x in ("lat", "long")]).first()
+    steps = [max((q[1] - q[0]) / CELLS_PER_SPREAD, 1e-6) if q else 1.0 for q in quarters]
+    while True:
+        keys = [F.floor(F.col(x) / F.lit(step)) for x, step in zip(("lat", "long"), steps)]
+        cells = pts.groupBy(*keys).agg(F.avg("lat").alias("lat"), F.avg("long").alias("long"), F.count(F.lit(1)).alias("members"))
+        cells = cells.select("lat", "long", "members").persist()
+        if cells.count() >= least or max(steps) < 1e-6:
+            return cells
+        cells.unpersist()
+        steps = [step / 16 for step in steps]
 
-    from canopy.plans.common import shared_dir
 
+def _farthest(pts: DataFrame, centres: Sequence[Sequence[float]]) -> tuple[float, float]:
+    """The point farthest from all ``centres``."""
+    away = [(F.col("lat") - F.lit(float(a))) ** 2 + (F.col("long") - F.lit(float(b))) ** 2 for a, b in centres]
+    found = pts.agg(F.max(F.struct(F.array_min(F.array(*away)), "lat", "long"))).first()[0]
+    return found[1], found[2]
+
+
+def location_zones(c: DataFrame, k: int = 50, seed: int = 7, max_rounds: int = 1000) -> DataFrame:
+    """K-means zones of valid tree positions: centre and member count per zone.
+
+    MLlib's k-means over small cells of points finds the first centres. Exact Lloyd rounds over
+    all points then recompute each centre as its members' mean and reassign until no centre moves, so
+    every point is nearest to its own zone's centre and each centre is its members' mean. If centres
+    still move after ``max_rounds``, an error is raised.
+
+    Most points are so much nearer to one centre than to any other that the small moves of later
+    rounds can't change their zone. They are summed up once, and the rounds read only
+    the others, until a centre has moved too far for that. Only sums per zone travel to the driver.
+    """
     pts = c.where(valid_point()).select("lat", "long").persist(StorageLevel.MEMORY_AND_DISK)
+    held = [pts]
     try:
-        k = min(k, pts.distinct().count())
+        cells = _point_cells(pts, 20 * k)
+        held.append(cells)
+        n_cells = cells.count()
+        k = min(k, n_cells if n_cells >= k else pts.distinct().count())
         if k == 0:
-            return pts.sparkSession.createDataFrame(
-                [], "cluster_id int, centre_lat double, centre_long double, members bigint"
-            )
-        vec = VectorAssembler(inputCols=["lat", "long"], outputCol="_features").transform(pts)
-        model = KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, featuresCol="_features").fit(vec)
-        centres = [(float(v[0]), float(v[1])) for v in model.clusterCenters()]
+            return _zone_table(pts.sparkSession, [])
+        vec = VectorAssembler(inputCols=["lat", "long"], outputCol="_features").transform(cells)
+        model = KMeans(k=max(k, 2), seed=seed, maxIter=1000, tol=1e-5, featuresCol="_features", weightCol="members").fit(vec)
+        first = [tuple(map(float, v)) for v in model.clusterCenters()][:k]
+        while len(first) < k:
+            first.append(_farthest(pts, first))
+        centres, moved, split = np.array(first), np.inf, None
         for _ in range(max_rounds):
-            means = (
-                pts.withColumn("cluster_id", _nearest(centres))
-                .groupBy("cluster_id")
-                .agg(F.avg("lat").alias("a"), F.avg("long").alias("b"))
-            )
-            rows = {r["cluster_id"]: (r["a"], r["b"]) for r in means.collect()}
-            new = [rows.get(i, centres[i]) for i in range(k)]
-            moved = max(abs(a - x) + abs(b - y) for (a, b), (x, y) in zip(new, centres))
+            if split is None or np.hypot(*(centres - anchor).T).max() > reach:
+                # The first round shows how far centres move; later ones add up to a few times that.
+                anchor, reach = centres, (20 * moved if np.isfinite(moved) else None)
+                split = pts.mapInPandas(_zone_sums(anchor, reach), ZONE_SUMS)
+                if reach is not None:
+                    held.append(split.persist(StorageLevel.MEMORY_AND_DISK))
+                settled = _collected(split, k)
+            sums = settled + np.column_stack([settled[:, 2:] * (anchor - centres), np.zeros(k)])
+            if reach is not None:
+                sums = sums + _collected(split.where("zone < 0").select("lat", "long").mapInPandas(_zone_sums(centres), ZONE_SUMS), k)
+            members = sums[:, 2]
+            new = centres + sums[:, :2] / np.maximum(members, 1)[:, None]
+            for i in np.flatnonzero(members == 0):
+                new[i] = _farthest(pts, new)
+            moved = np.hypot(*(new - centres).T).max()
             centres = new
-            if moved <= 1e-12:
+            if reach is None:
+                split = None
+            if moved <= 1e-12 and members.all():
                 break
         else:
             raise RuntimeError(f"zone centres still move after {max_rounds} rounds")
-        shared_dir(pts.sparkSession)
-        return (
-            pts.withColumn("cluster_id", _nearest(centres))
-            .groupBy("cluster_id")
-            .agg(F.avg("lat").alias("centre_lat"), F.avg("long").alias("centre_long"),
-                 F.count(F.lit(1)).alias("members"))
-            .select(F.col("cluster_id").cast("int"), "centre_lat", "centre_long", "members")
-            .checkpoint(eager=True)
-        )
+        return _zone_table(pts.sparkSession, [(i, float(a), float(b), int(n)) for i, ((a, b), n) in enumerate(zip(centres, members))])
     finally:
-        pts.unpersist()
+        for rows in held:
+            rows.unpersist()
+
+
+def _zone_table(spark: SparkSession, zones: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(zones, "cluster_id int, centre_lat double, centre_long double, members bigint")
 
 
 # --- shared feature preparation ------------------------------------------

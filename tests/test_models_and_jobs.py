@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,29 @@ def test_location_zones_are_a_kmeans_fixed_point(spark, small):
         assert abs(sum(b for _, b in ms) / len(ms) - centres[i][1]) < 1e-6
 
 
+def test_settled_points_keep_their_zone_while_centres_move_little():
+    rng = np.random.default_rng(5)
+    points, centres, reach = rng.random((5000, 2)), rng.random((12, 2)), 0.01
+    deal = lambda rows, at, *reach: pd.concat(learning._zone_sums(at, *reach)(iter([pd.DataFrame(rows, columns=["lat", "long"])])))
+    split = deal(points, centres, reach)
+    unsure, settled = split[split.zone < 0], split[split.zone >= 0]
+    assert 0 < len(unsure) < 2000
+    for _ in range(5):
+        turn = rng.random(12) * 2 * np.pi
+        moved = centres + reach * np.column_stack([np.cos(turn), np.sin(turn)])
+        want = deal(points, moved)
+        rest = deal(unsure[["lat", "long"]].to_numpy(), moved)
+        assert (settled.members.to_numpy() + rest.members.to_numpy() == want.members.to_numpy()).all()
+
+
+def test_fewer_distinct_points_than_zones(spark):
+    trees_at = [(52.1, -8.1)] * 5 + [(52.2, -8.2)] * 3 + [(-8.3, 52.3)]
+    c = spark.createDataFrame(trees_at, "lat double, long double")
+    zones = learning.location_zones(c, k=5).collect()
+    assert sorted((z.members, round(z.centre_lat, 9)) for z in zones) == [(1, -8.3), (3, 52.2), (5, 52.1)]
+    assert learning.location_zones(c.limit(0), k=5).count() == 0
+
+
 def test_health_classifier_beats_majority(spark, mid, scratch):
     preds = models.health_classifier(spark, mid, model_dir=os.path.join(scratch, "model"))
     c = cleaned(spark, mid)
